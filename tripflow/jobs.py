@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .operators.quality import valid_trips
 from .plans import questions as q
-from .plans import scenarios
+from .plans import scenarios, streams
 from .plans.deploy import loaded_deployment, new_deployment, run_load_all
 from .plans.load import dedup_trip_batch as _dedup_batch, load_gold as _load_gold, load_silver as _load_silver
 from .scope import DEFAULT_SCOPE, Scope
@@ -297,3 +297,15 @@ def null_profile_by_file(spark: SparkSession, root: str) -> DataFrame:
     return q.null_profile_by_file(_conformed(spark, root))
 
 
+
+
+# --- Streams ------------------------------------------------------------------
+
+stream_ingest_new_files = streams.stream_ingest_new_files
+stream_gold_upsert = streams.stream_gold_upsert
+stream_dedup_trips = streams.stream_dedup_trips
+stream_hourly_window_counts = streams.stream_hourly_window_counts
+stream_running_zone_totals = streams.stream_running_zone_totals
+stream_watermarked_revenue = streams.stream_watermarked_revenue
+stream_file_profile = streams.stream_file_profile
+stream_quarantine_stray_rows = streams.stream_quarantine_stray_rows
