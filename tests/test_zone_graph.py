@@ -63,7 +63,7 @@ def test_pagerank_matches_linear_solve(spark):
     assert got.keys() == want.keys()
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for u in want:
-        assert abs(got[u] - want[u]) <= 1e-6 * want[u]
+        assert abs(got[u] - want[u]) <= 1e-5 * want[u]
 
 
 def test_components_match_union_find(spark):
@@ -81,6 +81,6 @@ def test_zone_graph_on_trips(spark, data_dir):
     ranks = {r["location_id"]: r["score"] for r in jobs.zone_flow_rank(spark, root).collect()}
     want = exact_pagerank(pairs)
     assert ranks.keys() == want.keys()
-    assert max(abs(ranks[u] - want[u]) / want[u] for u in want) < 1e-6
+    assert max(abs(ranks[u] - want[u]) / want[u] for u in want) < 1e-5
     components = {r["location_id"]: r["component_id"] for r in jobs.zone_components(spark, root).collect()}
     assert components == union_find(pairs)

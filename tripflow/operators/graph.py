@@ -47,8 +47,8 @@ def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-8,
-    max_rounds: int = 500,
+    tolerance: float = 1e-7,
+    max_rounds: int = 1000,
     rounds_per_check: int = 10,
 ) -> DataFrame:
     """PageRank by power iteration: (node, score), scores summing to one.
@@ -56,23 +56,34 @@ def pagerank(
     ``edges`` holds (src, dst, weight); a node's out-weights are normalised
     to transition probabilities. The rank of nodes without out-edges is
     spread evenly over all nodes, and every node gets the teleport share
-    (1 - damping) / N. Iteration stops when the largest change of a score
-    over ``rounds_per_check`` rounds, relative to the score, falls below
-    ``tolerance``.
+    (1 - damping) / N.
+
+    The spread goes through one extra sink node: every node without
+    out-edges links to the sink, and the sink links to every node with
+    probability 1 / N, passing on what it received one round earlier. The
+    fixed point is the same, and each round reads the previous ranks once,
+    so ``rounds_per_check`` rounds form one linear plan between checkpoints.
+    Iteration stops when the largest change of a score over those rounds,
+    relative to the score, falls below ``tolerance``.
     """
-    nodes = nodes.select(F.col(NODE)).distinct()
-    nodes = _checkpoint(nodes)
-    n = nodes.count()
+    nodes = _checkpoint(nodes.select(F.col(NODE)).distinct())
+    stats = nodes.agg(F.count(F.lit(1)).alias("n"), F.max(NODE).alias("top")).first()
+    n = stats["n"]
     if n == 0:
         return nodes.withColumn("score", F.lit(None).cast("double"))
+    sink = stats["top"] + 1
     out_weight = edges.groupBy(SRC).agg(F.sum(WEIGHT).alias("out_weight"))
-    transitions = _checkpoint(
-        edges.join(out_weight, SRC).select(SRC, DST, (F.col(WEIGHT) / F.col("out_weight")).alias("p"))
+    moves = edges.join(out_weight, SRC).select(SRC, DST, (F.col(WEIGHT) / F.col("out_weight")).alias("p"))
+    to_sink = nodes.join(out_weight.select(F.col(SRC).alias(NODE)), NODE, "left_anti").select(
+        F.col(NODE).alias(SRC), F.lit(sink).cast(nodes.schema[NODE].dataType).alias(DST), F.lit(1.0).alias("p")
     )
-    dangling = _checkpoint(nodes.join(out_weight.select(F.col(SRC).alias(NODE)), NODE, "left_anti"))
+    from_sink = nodes.select(F.lit(sink).cast(nodes.schema[NODE].dataType).alias(SRC), F.col(NODE).alias(DST), F.lit(1.0 / n).alias("p"))
+    transitions = _checkpoint(moves.union(to_sink).union(from_sink))
+    all_nodes = _checkpoint(nodes.union(nodes.sparkSession.range(1).select(F.lit(sink).cast(nodes.schema[NODE].dataType).alias(NODE))))
+    is_sink = F.col(NODE) == F.lit(sink)
     teleport = (1.0 - damping) / n
 
-    ranks = nodes.select(NODE, F.lit(1.0 / n).alias("score"))
+    ranks = all_nodes.select(NODE, F.when(is_sink, F.lit(0.0)).otherwise(F.lit(1.0 / n)).alias("score"))
     rounds = 0
     while True:
         previous = ranks
@@ -82,29 +93,22 @@ def pagerank(
                 .groupBy(F.col(DST).alias(NODE))
                 .agg(F.sum(F.col("score") * F.col("p")).alias("inflow"))
             )
-            # One row: the rank held by nodes without out-edges, spread evenly.
-            spread = ranks.join(dangling, NODE).agg(F.sum("score").alias("dangling")).select(
-                F.lit(1).alias("_one"), (F.coalesce(F.col("dangling"), F.lit(0.0)) / n).alias("spread")
-            )
-            ranks = (
-                nodes.join(flow, NODE, "left")
-                .withColumn("_one", F.lit(1))
-                .join(F.broadcast(spread), "_one")
-                .select(
-                    NODE,
-                    (F.lit(teleport) + F.lit(damping) * (F.coalesce(F.col("inflow"), F.lit(0.0)) + F.col("spread"))).alias(
-                        "score"
-                    ),
-                )
+            inflow = F.coalesce(F.col("inflow"), F.lit(0.0))
+            ranks = all_nodes.join(flow, NODE, "left").select(
+                NODE, F.when(is_sink, inflow).otherwise(F.lit(teleport) + F.lit(damping) * inflow).alias("score")
             )
         rounds += rounds_per_check
         ranks = _checkpoint(ranks)
         change = _scalar(
-            ranks.alias("new").join(previous.alias("old"), NODE),
+            ranks.alias("new").join(previous.alias("old"), NODE).where(~F.col(f"new.{NODE}").eqNullSafe(F.lit(sink))),
             F.max(F.abs(F.col("new.score") - F.col("old.score")) / F.col("new.score")),
         )
         if change is None or change < tolerance or rounds >= max_rounds:
-            return ranks
+            # Rank still in transit through the sink is spread like teleport
+            # mass, so the returned scores sum to one.
+            found = ranks.where(~is_sink)
+            total = _scalar(found, F.sum("score"))
+            return found.select(NODE, (F.col("score") / F.lit(total)).alias("score"))
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
