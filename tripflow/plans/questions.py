@@ -562,22 +562,30 @@ def silver_partition_inventory(silver: DataFrame) -> DataFrame:
 
 
 def duplicate_rows_by_file(conformed: DataFrame) -> DataFrame:
-    """Rows, distinct rows, distinct silver keys and distinct gold keys per raw file."""
+    """Rows, distinct rows, distinct silver keys and distinct gold keys per raw file.
+
+    The raw rows are read once: they collapse to distinct rows with their
+    repeat counts (a partial aggregate, so a file of many repeats ships few
+    rows), and both key counts are taken from that smaller set, whose
+    shuffle the plan reuses for all three branches. Both keys are subsets of
+    the conformed columns, so distinct keys over distinct rows are the
+    distinct keys of the file.
+    """
     named = conformed.withColumn("file_name", _file_name(F.col("source_file")))
-    rows = named.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows"))
-    distinct_rows = (
-        named.groupBy("file_name", *spec.CONFORMED_COLUMNS).agg(F.lit(1).alias("_one"))
-        .groupBy("file_name").agg(F.count(F.lit(1)).alias("distinct_rows"))
+    distinct = named.groupBy("file_name", *spec.CONFORMED_COLUMNS).agg(F.count(F.lit(1)).alias("_repeats"))
+    per_file = distinct.groupBy("file_name").agg(
+        F.sum("_repeats").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     )
-    silver_keys = (
-        named.groupBy("file_name", *spec.SILVER_KEY).agg(F.lit(1).alias("_one"))
-        .groupBy("file_name").agg(F.count(F.lit(1)).alias("silver_keys"))
-    )
-    gold_keys = (
-        named.groupBy("file_name", *spec.GOLD_KEY).agg(F.lit(1).alias("_one"))
-        .groupBy("file_name").agg(F.count(F.lit(1)).alias("gold_keys"))
+
+    def distinct_keys(keys, name):
+        return (
+            distinct.groupBy("file_name", *keys).agg(F.lit(1).alias("_one"))
+            .groupBy("file_name").agg(F.count(F.lit(1)).alias(name))
+        )
+
+    return per_file.join(distinct_keys(spec.SILVER_KEY, "silver_keys"), "file_name").join(
+        distinct_keys(spec.GOLD_KEY, "gold_keys"), "file_name"
     )
-    return rows.join(distinct_rows, "file_name").join(silver_keys, "file_name").join(gold_keys, "file_name")
 
 
 def null_profile_by_file(conformed: DataFrame) -> DataFrame:
