@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .operators.quality import valid_trips
 from .plans import questions as q
-from .plans import scenarios, streams, zone_graph
+from .plans import anomalies, scenarios, streams, zone_graph
 from .plans.deploy import loaded_deployment, new_deployment, run_load_all
 from .plans.load import dedup_trip_batch as _dedup_batch, load_gold as _load_gold, load_silver as _load_silver
 from .scope import DEFAULT_SCOPE, Scope
@@ -273,6 +273,10 @@ def zone_components(spark: SparkSession, root: str) -> DataFrame:
     return zone_graph.zone_components(_valid(spark, root))
 
 
+def fare_anomaly_flags(spark: SparkSession, root: str) -> DataFrame:
+    return anomalies.fare_anomaly_flags(_valid(spark, root))
+
+
 # --- Silver and raw-file accounting -------------------------------------------------
 
 
