@@ -14,10 +14,15 @@ from tripflow.operators.graph import connected_components
 
 WORDS = 5
 MARGIN = 0.05
+PARTNERS = (4, 16)
+LEAST_SHARED = 2
+BLOCK = 1_000
+COLUMNS_AT_ONCE = 2_000
 COMMON_SHARE = 0.001
 LEAST_COMMON = 4
 MOST_COMMON = 200_000
-CHARACTERS_AT_ONCE = 4_000_000
+ROWS_AT_ONCE = 2_000
+CHARACTERS_AT_ONCE = 1_000_000
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
 SETS = "doc_id long, n int, shingles array<long>"
 
@@ -27,6 +32,13 @@ def scramble(x: np.ndarray) -> np.ndarray:
     return (x ^ x >> np.uint64(29)) * MIX[2]
 
 
+def in_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of the batches, few enough at once to hold all their sets."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.iloc[start : start + ROWS_AT_ONCE]
+
+
 def hashed(texts: list[str | None]) -> Iterator[np.ndarray]:
     """For each text, the sorted 64-bit hashes of its distinct shingles: runs
     of five words, with A-Z in lower case. A text of fewer words is one
@@ -57,13 +69,13 @@ def hashed(texts: list[str | None]) -> Iterator[np.ndarray]:
 def shingle_sets(documents: DataFrame) -> DataFrame:
     """(doc_id, n, key, common): the size and a hash of each document's
     shingle set; in rows without doc_id, shingles found in over a thousandth
-    of the documents of some batch."""
+    of a run of documents."""
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_parts(batches):
             found = list(hashed(batch["text"].tolist()))
             key = [np.array([s.sum(dtype=np.uint64), np.bitwise_xor.reduce(scramble(s))]).tobytes().hex() for s in found]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n": [len(s) for s in found], "key": key, "common": None})
+            yield pd.DataFrame({"doc_id": batch["doc_id"].array, "n": [len(s) for s in found], "key": key, "common": None})
             shingles, counts = np.unique(np.concatenate(found), return_counts=True)
             often = shingles[counts >= max(LEAST_COMMON, COMMON_SHARE * len(found))]
             if len(often):
@@ -78,18 +90,13 @@ def least_overlap(a: Column, b: Column) -> Column:
     return F.ceil((a + b) * 75 / F.lit(175))
 
 
-def prefix_size(n: Column) -> Column:
-    """How many of its rarest shingles a document is looked up by."""
-    return n - F.ceil(n * 0.75) + 1 + F.floor(n * MARGIN)
-
-
 def prefixes(documents: DataFrame, common: np.ndarray) -> DataFrame:
     """(doc_id, n, shingles): each document's first shingles in one order that
-    holds for all: by hash, those in ``common`` last. Of equal sets in a batch,
-    only that of the smallest doc_id is returned."""
+    holds for all: by hash, those in ``common`` last. Of equal sets read
+    together, only that of the smallest doc_id is returned."""
 
     def first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_parts(batches):
             batch = batch.sort_values("doc_id")
             rows, seen = [], set()
             for doc_id, shingles in zip(batch["doc_id"], hashed(batch["text"].tolist()), strict=True):
@@ -107,9 +114,9 @@ def prefixes(documents: DataFrame, common: np.ndarray) -> DataFrame:
 
 def full_sets(documents: DataFrame) -> DataFrame:
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_parts(batches):
             found = [s.view(np.int64) for s in hashed(batch["text"].tolist())]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n": [len(s) for s in found], "shingles": found})
+            yield pd.DataFrame({"doc_id": batch["doc_id"].array, "n": [len(s) for s in found], "shingles": found})
 
     return documents.select("doc_id", "text").mapInPandas(sets, SETS)
 
@@ -130,15 +137,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     joined first, and one document stands for them.
 
     The rest is a product of the sparse document x shingle matrix with its
-    transpose, in blocks of columns, which keeps only entries that can reach
-    the bound. Linked sets of sizes a and b have at least o = 75/175 (a + b)
-    shingles in common. Ordered alike, their first common ones lie within
-    the first a - o and b - o others, so a prefix of a quarter and a margin
-    finds each link, and by at least the margin's number of shingles.
-    Columns are dealt by shingle; documents with fewer shared columns than
-    that are dropped, pairs are counted, and only those above their bound are
-    compared in full. Documents are first compared with one partner for each
-    column and grouped; then only pairs between groups are left.
+    transpose, which keeps only entries that can reach the bound. Linked sets
+    of sizes a and b have at least o = 75/175 (a + b) shingles in common.
+    Ordered alike, their first common ones lie within the first a - o and
+    b - o others, so a prefix of a quarter and a margin has each link, and by
+    at least the margin's number of shingles. Documents with fewer shared
+    columns than that are dropped. The others are first compared with a few
+    partners and grouped; then only pairs between groups are counted, in
+    blocks (``product_pairs``), and those above their bound compared in full.
 
     Common shingles come last in the order, which keeps columns short; which
     are taken for common changes the speed, not the result. Rows without a
@@ -160,32 +166,20 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     shared = stored(entries.withColumn("alone", alone).where("not alone").drop("alone"), "shared-shingles")
     copies = members.where("doc_id != first").select("doc_id")
     shared = shared.join(copies, "doc_id", "left_anti")
-    enough = shared.groupBy("doc_id").agg(F.count(F.lit(1)).alias("columns"), F.first("n").alias("size")).where(
-        F.col("columns") >= F.greatest(F.lit(1), F.floor(F.col("size") * MARGIN))
-    )
-    columns = stored(shared.join(enough.select("doc_id"), "doc_id"), "shingle-columns")
+    columns = stored(with_enough_columns(shared), "shingle-columns")
 
-    # One partner for each column: its smallest doc_id.
-    partner = F.min(F.struct("doc_id", "n")).over(by_shingle())
-    stars = columns.withColumn("partner", partner).where("doc_id != partner.doc_id")
-    first_pairs = stored(above_bound(stars.select(F.col("partner.doc_id").alias("a"), F.col("partner.n").alias("n_a"), F.col("doc_id").alias("b"), F.col("n").alias("n_b"))), "first-pairs")
-    candidates = enough.select("doc_id")
+    candidates = stored(columns.select("doc_id").distinct(), "candidates")
     sets = stored(full_sets(documents.join(candidates, "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "candidate-sets")
-    links = stored(linked(first_pairs, sets), "first-links")
     nodes = candidates.select(F.col("doc_id").alias("node"))
-    groups = stored(connected_components(nodes, links.select(F.col("a").alias("src"), F.col("b").alias("dst"))), "first-groups")
-
-    # Columns that still join several groups.
-    grouped = columns.join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
-    several = F.min("component").over(by_shingle()) != F.max("component").over(by_shingle())
-    across = stored(grouped.withColumn("several", several).where("several").drop("several"), "columns-across")
-    a, b = (across.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "n", "component"))) for x in "ab")
-    between = a.join(b, "shingle").where("doc_id_a < doc_id_b and component_a != component_b")
-    rest = above_bound(between.select(F.col("doc_id_a").alias("a"), "n_a", F.col("doc_id_b").alias("b"), "n_b"))
-    more = stored(linked(rest.join(first_pairs.select("a", "b"), ["a", "b"], "left_anti"), sets), "more-links")
-
-    whole = connected_components(nodes, links.union(more).select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    named = members.join(whole.withColumnRenamed("node", "first"), "first", "left")
+    groups = nodes.withColumn("component", F.col("node"))
+    compared = links = nodes.sparkSession.createDataFrame([], "a long, b long")
+    for orders in PARTNERS:
+        pairs = partner_pairs(columns_across(columns, groups), orders).join(compared, ["a", "b"], "left_anti")
+        compared, links, groups = grouped(nodes, sets, pairs, compared, links)
+    pairs = product_pairs(columns_across(columns, groups)).join(compared, ["a", "b"], "left_anti")
+    _, _, groups = grouped(nodes, sets, pairs, compared, links)
+
+    named = members.join(groups.withColumnRenamed("node", "first"), "first", "left")
     return named.select("doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component", "first").alias("component_id"))
 
 
@@ -193,21 +187,96 @@ def by_shingle() -> WindowSpec:
     return Window.partitionBy("shingle")
 
 
-def above_bound(pairs: DataFrame) -> DataFrame:
-    """(a, b) of pairs, a row for each shingle common to their prefixes, that
-    have as many rows as a link needs."""
-    smaller, larger = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
-    overlap = least_overlap(F.col("n_a"), F.col("n_b"))
-    needed = F.least(*(prefix_size(F.col(n)) - (F.col(n) - overlap) for n in ("n_a", "n_b")))
+def columns_across(columns: DataFrame, groups: DataFrame) -> DataFrame:
+    """Columns that join several groups, of documents with enough of them."""
+    across = columns.join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
+    several = F.min("component").over(by_shingle()) != F.max("component").over(by_shingle())
+    return with_enough_columns(across.withColumn("several", several).where("several").drop("several"))
+
+
+def with_enough_columns(columns: DataFrame) -> DataFrame:
+    """The rows of documents that have as many as any link needs."""
+    rows = F.count(F.lit(1)).over(Window.partitionBy("doc_id"))
+    return columns.withColumn("rows", rows).where(F.col("rows") >= F.greatest(F.lit(1), F.floor(F.col("n") * MARGIN))).drop("rows")
+
+
+def grouped(nodes: DataFrame, sets: DataFrame, pairs: DataFrame, compared: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Compare ``pairs`` in full: all pairs compared and linked so far, and
+    the groups (node, component) that the links make."""
+    pairs = stored(pairs, "pairs")
+    links = links.union(stored(linked(pairs, sets), "links"))
+    edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
+    return compared.union(pairs), links, stored(connected_components(nodes, edges), "groups")
+
+
+def partner_pairs(columns: DataFrame, orders: int) -> DataFrame:
+    """(a, b): documents of different groups, of which one is the first in
+    some column by one of several orders, with several such columns."""
+    order = F.xxhash64("doc_id", F.pmod("shingle", F.lit(orders)))
+    partner = F.min(F.struct(order.alias("order"), "doc_id", "n", "component")).over(by_shingle())
+    ids, sizes = (F.col("doc_id"), F.col("partner.doc_id")), (F.col("n"), F.col("partner.n"))
     return (
-        pairs.where(smaller * 4 >= larger * 3)
-        .groupBy("a", "b", "n_a", "n_b")
-        .agg(F.count(F.lit(1)).alias("shared"))
-        .where(F.col("shared") >= F.greatest(F.lit(1), needed))
+        columns.withColumn("partner", partner)
+        .where((F.col("component") != F.col("partner.component")) & (F.least(*sizes) * 4 >= F.greatest(*sizes) * 3))
+        .groupBy(F.least(*ids).alias("a"), F.greatest(*ids).alias("b"))
+        .agg(F.count(F.lit(1)).alias("shared"), F.min(F.least(*sizes)).alias("n"))
+        .where(F.col("shared") >= F.greatest(F.lit(LEAST_SHARED), F.col("n") * MARGIN / (2 * orders)))
         .select("a", "b")
     )
 
 
+def product_pairs(columns: DataFrame) -> DataFrame:
+    """(a, b): documents of different groups that share enough ``columns``
+    (shingle, doc_id, n, component) to link.
+
+    The product of the document x shingle matrix with its transpose, in
+    blocks. Columns with the same smallest document are multiplied together,
+    as near copies share most of theirs. Documents of such a block are dealt
+    to parts of about ``BLOCK``, and each two parts are one task's work. Of
+    all the columns that a link needs, one block has at least its share by the
+    number of blocks that the document is in.
+    """
+    blocked = columns.withColumn("block", F.min("doc_id").over(by_shingle()))
+    blocks = blocked.groupBy("block").agg(F.ceil(F.approx_count_distinct("doc_id") / BLOCK).alias("parts"))
+    of_document = blocked.groupBy("doc_id").agg(F.countDistinct("block").alias("blocks"))
+    dealt = (
+        stored(blocked, "product-columns")
+        .join(blocks, "block")
+        .join(of_document, "doc_id")
+        .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .select("block", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "shingle", "doc_id", "n", "component", "blocks")
+    )
+    return dealt.groupBy("block", "low", "high").applyInPandas(multiply, "a long, b long").distinct()
+
+
+def multiply(rows: pd.DataFrame) -> pd.DataFrame:
+    """The pairs of one block's two parts."""
+    low, high = rows["low"].iloc[0], rows["high"].iloc[0]
+    documents = rows.drop_duplicates("doc_id").sort_values("doc_id")
+    shingles, column = np.unique(rows["shingle"].to_numpy(), return_inverse=True)
+    row = np.searchsorted(documents["doc_id"].to_numpy(), rows["doc_id"].to_numpy())
+    left, right = (np.flatnonzero(documents["part"].to_numpy() == part) for part in (low, high))
+    by_column = np.argsort(column, kind="stable")
+    row, column = row[by_column], column[by_column]
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, len(shingles), COLUMNS_AT_ONCE):
+        a, b = np.searchsorted(column, [start, start + COLUMNS_AT_ONCE])
+        ones = np.zeros((len(documents), min(COLUMNS_AT_ONCE, len(shingles) - start)), np.float32)
+        ones[row[a:b], column[a:b] - start] = 1
+        shared += ones[left] @ ones[right].T
+    n, group, blocks, ids = (documents[c].to_numpy() for c in ("n", "component", "blocks", "doc_id"))
+    n_a, n_b = n[left][:, None], n[right][None, :]
+    overlap = -(-(n_a + n_b) * 75 // 175)
+    prefix = lambda size: size - -(-size * 3 // 4) + 1 + (size * MARGIN).astype(int)
+    needed = np.minimum(prefix(n_a) - (n_a - overlap), prefix(n_b) - (n_b - overlap)) / np.minimum(blocks[left][:, None], blocks[right][None, :])
+    found = (shared >= np.maximum(1, needed)) & (np.minimum(n_a, n_b) * 4 >= np.maximum(n_a, n_b) * 3) & (group[left][:, None] != group[right][None, :])
+    if low == high:
+        found &= ids[left][:, None] < ids[right][None, :]
+    a, b = np.nonzero(found)
+    return pd.DataFrame({"a": np.minimum(ids[left][a], ids[right][b]), "b": np.maximum(ids[left][a], ids[right][b])})
+
+
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
     """``documents`` with one document of each component: that with its
     smallest doc_id."""
