@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.llm.frames import literal_rows, stored, with_running_total
@@ -108,13 +108,16 @@ def shard_bounds(groups: DataFrame, shards: int) -> list[int]:
         chosen = even_cuts(cuts, smallest_capacity(cuts, largest, shards), shards)
         if not cuts.asked:
             return [cuts.keys[i] for i in chosen if cuts.keys[i] is not None]
-        gaps = [(slices[cuts.ends[i]], cuts.ends[i - 1], cuts.ends[i]) for i in sorted(cuts.asked)]
+        # Neighbours, too: exact cuts move the later ones a little.
+        wanted = {j for i in cuts.asked for j in range(max(1, i - 2), min(len(marks), i + 2) + 1) if cuts.groups[j] > 1}
+        gaps = [(slices[cuts.ends[i]], cuts.ends[i - 1], cuts.ends[i]) for i in sorted(wanted)]
         asked = literal_rows(groups.sparkSession, gaps, ["slice", "low", "high"])
-        part = ((F.col("end") - F.col("low") - 1) * PARTS_PER_GAP / (F.col("high") - F.col("low"))).cast("long")
+        part = F.ntile(PARTS_PER_GAP).over(Window.partitionBy("slice", "high").orderBy("end"))
         finer = (
             placed.join(F.broadcast(asked), "slice")
             .where((F.col("end") > F.col("low")) & (F.col("end") <= F.col("high")))
-            .groupBy("slice", "high", part.alias("part"))
+            .withColumn("part", part)
+            .groupBy("slice", "high", "part")
             .agg(*mark)
             .collect()
         )
