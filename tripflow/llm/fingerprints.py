@@ -5,12 +5,19 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 PRIMES = (2_147_483_647, 2_147_483_629)
 BASES = (1_000_003, 69_069)
 SPAN = 24
 KEPT = 64
+COMPARED = StructType([
+    StructField("fingerprint", StringType()),
+    StructField("edited_fingerprint", StringType()),
+    StructField("near_edited", DoubleType()),
+    StructField("near_next", DoubleType()),
+    StructField("common_start", LongType()),
+])
 SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -80,14 +87,17 @@ class PrefixHashes:
         return (self.sums[0][length:] - self.sums[0][:starts]) % PRIMES[0] * self.inverses[0][:starts] % PRIMES[0]
 
 
-def fingerprint(text: str | None) -> str:
+def fingerprint(text: str | PrefixHashes | None) -> str:
     """The hash and length of the whole text, then the ``KEPT`` smallest
     scrambled hashes of its spans of ``SPAN`` code points, in hexadecimal.
 
     Equal texts have equal fingerprints. A missing text counts as empty.
     """
-    hashes = PrefixHashes(text or "")
-    spans = hashes.spans(SPAN).astype(np.uint64) * SCRAMBLE >> np.uint64(32)
+    hashes = text if isinstance(text, PrefixHashes) else PrefixHashes(text or "")
+    spans = (hashes.spans(SPAN).astype(np.uint64) * SCRAMBLE >> np.uint64(32)).astype(np.uint32)
+    if len(spans) > 16 * KEPT:  # most texts: sort only what may be among the smallest
+        few = spans[spans < np.uint32(2**32 * 8 * KEPT // len(spans))]
+        spans = few if len(np.unique(few)) >= KEPT else spans
     whole = "-".join(f"{x:x}" for x in (hashes.n, *hashes.span(0, hashes.n)))
     return ".".join([whole, *(f"{x:08x}" for x in np.unique(spans)[:KEPT].tolist())])
 
@@ -108,13 +118,16 @@ def fingerprint_of(texts: pd.Series) -> pd.Series:
     return pd.Series([fingerprint(text) for text in texts], dtype=object)
 
 
-@F.pandas_udf(DoubleType())
-def likeness_of(a: pd.Series, b: pd.Series) -> pd.Series:
-    """``likeness`` of two fingerprint columns."""
-    return pd.Series([likeness(x, y) for x, y in zip(a, b, strict=True)], dtype=float)
-
-
-@F.pandas_udf(LongType())
-def common_start_of(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Code points that two texts share from their start on."""
-    return pd.Series([PrefixHashes(x or "").common_extension(0, PrefixHashes(y or ""), 0) for x, y in zip(a, b, strict=True)], dtype="int64")
+@F.pandas_udf(COMPARED)
+def compared_versions(texts: pd.Series, edited: pd.Series, following: pd.Series) -> pd.DataFrame:
+    """Fingerprints of a text and of its edited version, the likeness of the
+    text's to the edited and to the following text's, and how many code
+    points the edit left unchanged at the start."""
+    rows, ahead = [], ("", fingerprint(""))
+    for text, changed, after in zip(texts.fillna(""), edited.fillna(""), following.fillna(""), strict=True):
+        hashes, changed_hashes = PrefixHashes(text), PrefixHashes(changed)
+        own = ahead[1] if text == ahead[0] else fingerprint(hashes)
+        other = fingerprint(changed_hashes)
+        ahead = after, fingerprint(after)  # the next row's own, where rows follow one another
+        rows.append((own, other, likeness(own, other), likeness(own, ahead[1]), hashes.common_extension(0, changed_hashes, 0)))
+    return pd.DataFrame(rows, columns=["fingerprint", "edited_fingerprint", "near_edited", "near_next", "common_start"])
