@@ -58,10 +58,6 @@ def cast_value(col: Column, dtype: T.DataType) -> Column:
     return col.try_cast(dtype)
 
 
-def null_safe_equal(left: Column, right: Column) -> Column:
-    return left.eqNullSafe(right)
-
-
 def all_of(conditions) -> Column:
     conditions = list(conditions)
     if not conditions:
@@ -124,6 +120,23 @@ def ratio_half_up(numerator: Column, denominator: Column, digits: int) -> Column
     return F.when(den != 0, F.round(num / den, digits)).cast(T.DoubleType())
 
 
+def percent_change_half_up(value: Column, before: Column) -> Column:
+    """Change from ``before`` to ``value`` in percent, rounded half up to two
+    decimals; NULL without a value before or when it is 0.
+
+    A quotient cut to whole hundredths is corrected by comparing its exact
+    remainder with one half, so no digit is rounded twice.
+    """
+    wide = T.DecimalType(38, 9)
+    base = F.abs(before).cast(wide)
+    scaled = (F.abs(value - before) * 10_000).cast(wide)
+    rest = (scaled % base).cast(wide)
+    whole = ((scaled - rest) / base).cast(T.DecimalType(38, 0))
+    size = whole + F.when(rest * 2 >= base, 1).otherwise(0)
+    sign = F.when((value < before) != (before < 0), -1).otherwise(1)
+    return F.when(before != 0, (size * sign).cast(T.DoubleType()) / 100)
+
+
 def count_ratio_half_up(part: Column, whole: Column, digits: int) -> Column:
     """part / whole for counts, rounded half up exactly."""
     return F.when(

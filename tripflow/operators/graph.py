@@ -48,7 +48,6 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-7,
-    max_rounds: int = 1000,
     rounds_per_check: int = 10,
 ) -> DataFrame:
     """PageRank by power iteration: (node, score), scores summing to one.
@@ -84,7 +83,6 @@ def pagerank(
     teleport = (1.0 - damping) / n
 
     ranks = all_nodes.select(NODE, F.when(is_sink, F.lit(0.0)).otherwise(F.lit(1.0 / n)).alias("score"))
-    rounds = 0
     while True:
         previous = ranks
         for _ in range(rounds_per_check):
@@ -97,13 +95,12 @@ def pagerank(
             ranks = all_nodes.join(flow, NODE, "left").select(
                 NODE, F.when(is_sink, inflow).otherwise(F.lit(teleport) + F.lit(damping) * inflow).alias("score")
             )
-        rounds += rounds_per_check
         ranks = _checkpoint(ranks)
         change = _scalar(
             ranks.alias("new").join(previous.alias("old"), NODE).where(~F.col(f"new.{NODE}").eqNullSafe(F.lit(sink))),
             F.max(F.abs(F.col("new.score") - F.col("old.score")) / F.col("new.score")),
         )
-        if change is None or change < tolerance or rounds >= max_rounds:
+        if change is None or change < tolerance:
             # Rank still in transit through the sink is spread like teleport
             # mass, so the returned scores sum to one.
             found = ranks.where(~is_sink)
@@ -111,7 +108,7 @@ def pagerank(
             return found.select(NODE, (F.col("score") / F.lit(total)).alias("score"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """(node, component): each node labelled with the smallest id reachable
     from it over undirected edges; a node without edges is its own component.
 
@@ -127,15 +124,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         .select(F.greatest(SRC, DST).alias("hi"), F.least(SRC, DST).alias("lo"))
         .distinct()
     )
-    for _ in range(max_rounds):
+    while True:
         nxt = _checkpoint(_small_star(_large_star(current)))
         added = nxt.join(current, ["hi", "lo"], "left_anti").limit(1).count()
         removed = current.join(nxt, ["hi", "lo"], "left_anti").limit(1).count()
         current = nxt
         if added == 0 and removed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
     labels = current.groupBy(F.col("hi").alias(NODE)).agg(F.min("lo").alias("component"))
     return nodes.join(labels, NODE, "left").select(NODE, F.coalesce(F.col("component"), F.col(NODE)).alias("component"))
 

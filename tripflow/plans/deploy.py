@@ -67,11 +67,3 @@ def loaded_deployment(spark: SparkSession, source_root: str, scope: Scope = DEFA
     run_load_all(spark, deployment, scope)
     _LOADED[key] = deployment
     return deployment
-
-
-def loaded_silver(spark: SparkSession, source_root: str) -> DataFrame:
-    return loaded_deployment(spark, source_root).silver(spark)
-
-
-def loaded_gold(spark: SparkSession, source_root: str) -> DataFrame:
-    return loaded_deployment(spark, source_root).gold(spark)

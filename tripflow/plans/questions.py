@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from .. import spec
 from ..functions.columns import (
-    count_ratio_half_up, duration_seconds, exact, mean_half_up, ratio_half_up, round_exact,
+    count_ratio_half_up, duration_seconds, exact, mean_half_up, ratio_half_up, percent_change_half_up, round_exact,
     sum_half_up, weekday_name, weekday_number,
 )
 from ..operators.quality import require_positive_duration, valid_trips
@@ -193,15 +193,12 @@ def month_over_month_revenue(gold: DataFrame) -> DataFrame:
         (F.col("taxi_type") == F.col("_p_fleet")) & (F.col("_period") == F.col("_p_next")),
         "left",
     )
-    change = F.when(
-        F.col("_prev").isNotNull() & (F.col("_prev") != 0),
-        F.round((F.col("_revenue") - F.col("_prev")) * 100 / F.col("_prev"), 2),
-    )
+    change = percent_change_half_up(F.col("_revenue"), F.col("_prev"))
     return joined.select(
         "taxi_type", "pickup_year", "pickup_month",
         round_exact(F.col("_revenue"), 2).alias("revenue"),
         round_exact(F.col("_prev"), 2).alias("prev_revenue"),
-        change.cast(T.DoubleType()).alias("change_pct"),
+        change.alias("change_pct"),
     )
 
 
@@ -598,7 +595,3 @@ def null_profile_by_file(conformed: DataFrame) -> DataFrame:
     return sums.unpivot(["file_name", "rows"], list(spec.TRIP_COLUMNS), "column_name", "nulls").select(
         "file_name", "column_name", "rows", "nulls"
     )
-
-
-def valid_default(silver: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    return valid_trips(silver, scope.year, scope.months)

@@ -188,7 +188,8 @@ def accept_new_source_columns(spark: SparkSession, source_root: str) -> DataFram
     create_layer_tables(spark, d.layers)
     land_trip_files(spark, DEFAULT_SCOPE, d.source, d.bronze_root)
     batch = silver_batch(spark, d.bronze_root, DEFAULT_SCOPE, keep_extra_columns=True)
-    extras = [c for c in batch.columns if c not in spec.CONFORMED_COLUMNS]
+    unmapped = [c for c in batch.columns if c not in spec.CONFORMED_COLUMNS]
+    extras = sorted(unmapped, key=lambda c: (spec.EXTRA_COLUMNS.index(c) if c in spec.EXTRA_COLUMNS else len(spec.EXTRA_COLUMNS), c))
     existing = set(spark.table(d.layers.silver).columns)
     added = [c for c in extras if c not in existing]
     if added:
@@ -205,7 +206,3 @@ def accept_new_source_columns(spark: SparkSession, source_root: str) -> DataFram
     )
     merge_into_table(spark, d.layers, d.layers.silver, batch, rules)
     return spark.table(d.layers.silver).select(*spec.SILVER_COLUMNS, *extras)
-
-
-def gold_from_silver(spark: SparkSession, deployment: Deployment, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    return gold_batch(deployment.silver(spark), scope)

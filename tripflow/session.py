@@ -22,12 +22,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 UTC = "UTC"
+# Keeps the keys that streams have seen on disk instead of in executor memory.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings the loaders and questions rely on."""
     spark.conf.set("spark.sql.session.timeZone", UTC)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     return spark
 
 
@@ -68,8 +71,3 @@ def local_path(path: str) -> str:
 
 def is_local(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
-
-
-def ensure_dir(path: str) -> None:
-    if is_local(path):
-        os.makedirs(local_path(path), exist_ok=True)

@@ -83,14 +83,6 @@ def create_table(
         spark.catalog.recoverPartitions(name)
 
 
-def document_table(spark: SparkSession, name: str, comments: dict, table_comment: str | None = None) -> None:
-    """Set column and table comments on an existing table."""
-    for column, text in comments.items():
-        spark.sql(f"ALTER TABLE {name} ALTER COLUMN {column} COMMENT {_quote(text)}")
-    if table_comment:
-        spark.sql(f"COMMENT ON TABLE {name} IS {_quote(table_comment)}")
-
-
 def create_layer_tables(spark: SparkSession, layers: LayerTables) -> None:
     """Create the silver and gold databases and tables, documented."""
     create_namespaces(spark, layers.namespaces)
@@ -131,29 +123,18 @@ def require_table(spark: SparkSession, name: str, if_missing: str = "error") ->
     raise LookupError(f"table {name} does not exist; create the layer tables first")
 
 
-def scan_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.table(name)
-
-
 def partition_filter(values, columns) -> Column:
-    """Rows in any of the given partitions (NULL partition values included).
+    """Rows in exactly the given partitions (NULL partition values included).
 
-    Built per column as a superset (``isin`` or NULL), which the scan turns
-    into partition pruning; exact matching is left to the join that follows.
+    A choice of column values for each partition, which the scan turns into
+    partition pruning.
     """
     if not values:
         return F.lit(False)
-    conditions = []
-    for i, column in enumerate(columns):
-        present = sorted({v[i] for v in values if v[i] is not None})
-        wants_null = any(v[i] is None for v in values)
-        parts = []
-        if present:
-            parts.append(F.col(column).isin(present))
-        if wants_null:
-            parts.append(F.col(column).isNull())
-        conditions.append(any_of(parts))
-    return all_of(conditions)
+    return any_of(
+        all_of(F.col(c).isNull() if v is None else F.col(c) == F.lit(v) for c, v in zip(columns, value, strict=True))
+        for value in sorted(values, key=str)
+    )
 
 
 def distinct_partitions(df: DataFrame, columns) -> list[tuple]:

@@ -46,9 +46,6 @@ class HadoopFiles:
                 out.append(status.getPath().toString())
         return sorted(out)
 
-    def modification_time(self, path: str) -> int:
-        return int(self._fs(path).getFileStatus(self._path(path)).getModificationTime())
-
     def replace(self, source: str, target: str) -> None:
         """Move ``source`` to ``target``, replacing an existing ``target`` in one step."""
         jvm = self._jvm

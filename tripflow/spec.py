@@ -152,3 +152,7 @@ def check_fleet(fleet: str) -> str:
         known = ", ".join(sorted(FLEET_TIMESTAMPS))
         raise ValueError(f"unknown fleet {fleet!r}; known fleets: {known}")
     return fleet
+
+# Order of the columns outside the mapping that the publisher is known to add;
+# any others follow by name.
+EXTRA_COLUMNS = ("trip_type", "ehail_fee")
