@@ -124,17 +124,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         .select(F.greatest(SRC, DST).alias("hi"), F.least(SRC, DST).alias("lo"))
         .distinct()
     )
+    state = _summary(current)
     while True:
-        nxt = _checkpoint(_small_star(_large_star(current)))
-        added = nxt.join(current, ["hi", "lo"], "left_anti").limit(1).count()
-        removed = current.join(nxt, ["hi", "lo"], "left_anti").limit(1).count()
-        current = nxt
-        if added == 0 and removed == 0:
+        current = _checkpoint(_small_star(_large_star(current)))
+        previous, state = state, _summary(current)
+        if state == previous:
             break
     labels = current.groupBy(F.col("hi").alias(NODE)).agg(F.min("lo").alias("component"))
     return nodes.join(labels, NODE, "left").select(NODE, F.coalesce(F.col("component"), F.col(NODE)).alias("component"))
 
 
+def _summary(edges: DataFrame) -> tuple:
+    """Number of edges and two sums of their hashes: equal for equal sets."""
+    sums = (F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)")), F.sum(F.xxhash64("lo", "hi", F.lit(1)).cast("decimal(38,0)")))
+    return tuple(edges.agg(F.count(F.lit(1)), *sums).first())
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node links its larger neighbours to the smallest id among itself
     and its neighbours."""
