@@ -175,9 +175,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     compared = links = nodes.sparkSession.createDataFrame([], "a long, b long")
     for orders in PARTNERS:
         pairs = partner_pairs(columns_across(columns, groups), orders).join(compared, ["a", "b"], "left_anti")
-        compared, links, groups = grouped(nodes, sets, pairs, compared, links)
+        compared, links, groups = grouped(nodes, sets, pairs, compared, links, groups)
     pairs = product_pairs(columns_across(columns, groups)).join(compared, ["a", "b"], "left_anti")
-    _, _, groups = grouped(nodes, sets, pairs, compared, links)
+    _, _, groups = grouped(nodes, sets, pairs, compared, links, groups)
 
     named = members.join(groups.withColumnRenamed("node", "first"), "first", "left")
     return named.select("doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component", "first").alias("component_id"))
@@ -200,13 +200,16 @@ def with_enough_columns(columns: DataFrame) -> DataFrame:
     return columns.withColumn("rows", rows).where(F.col("rows") >= F.greatest(F.lit(1), F.floor(F.col("n") * MARGIN))).drop("rows")
 
 
-def grouped(nodes: DataFrame, sets: DataFrame, pairs: DataFrame, compared: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def grouped(nodes: DataFrame, sets: DataFrame, pairs: DataFrame, compared: DataFrame, links: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Compare ``pairs`` in full: all pairs compared and linked so far, and
     the groups (node, component) that the links make."""
     pairs = stored(pairs, "pairs")
-    links = links.union(stored(linked(pairs, sets), "links"))
-    edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-    return compared.union(pairs), links, stored(connected_components(nodes, edges), "groups")
+    found = stored(linked(pairs, sets), "links")
+    if not found.isEmpty():
+        links = links.union(found)
+        edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
+        groups = stored(connected_components(nodes, edges), "groups")
+    return compared.union(pairs), links, groups
 
 
 def partner_pairs(columns: DataFrame, orders: int) -> DataFrame:
