@@ -14,10 +14,10 @@ from tripflow.operators.graph import connected_components
 
 WORDS = 5
 MARGIN = 0.05
-PARTNERS = (4, 16)
+PARTNERS = 8
 LEAST_SHARED = 2
-BLOCK = 1_000
-COLUMNS_AT_ONCE = 2_000
+DOCUMENTS_A_PART = 1_000
+SHINGLES_A_PART = 1_000_000
 COMMON_SHARE = 0.001
 LEAST_COMMON = 4
 MOST_COMMON = 200_000
@@ -143,8 +143,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     b - o others, so a prefix of a quarter and a margin has each link, and by
     at least the margin's number of shingles. Documents with fewer shared
     columns than that are dropped. The others are first compared with a few
-    partners and grouped; then only pairs between groups are counted, in
-    blocks (``product_pairs``), and those above their bound compared in full.
+    partners and grouped; then only documents of different groups are
+    multiplied, in blocks (``product_links``).
 
     Common shingles come last in the order, which keeps columns short; which
     are taken for common changes the speed, not the result. Rows without a
@@ -171,13 +171,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     candidates = stored(columns.select("doc_id").distinct(), "candidates")
     sets = stored(full_sets(documents.join(candidates, "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "candidate-sets")
     nodes = candidates.select(F.col("doc_id").alias("node"))
-    groups = nodes.withColumn("component", F.col("node"))
-    compared = links = nodes.sparkSession.createDataFrame([], "a long, b long")
-    for orders in PARTNERS:
-        pairs = partner_pairs(columns_across(columns, groups), orders).join(compared, ["a", "b"], "left_anti")
-        compared, links, groups = grouped(nodes, sets, pairs, compared, links, groups)
-    pairs = product_pairs(columns_across(columns, groups)).join(compared, ["a", "b"], "left_anti")
-    _, _, groups = grouped(nodes, sets, pairs, compared, links, groups)
+    apart = nodes.withColumn("component", F.col("node"))
+    links = stored(linked(partner_pairs(columns_across(columns, apart)), sets), "partner-links")
+    groups = stored(components(nodes, links), "partner-groups")
+    links = links.union(stored(product_links(columns_across(columns, groups), sets), "product-links"))
+    groups = components(nodes, links)
 
     named = members.join(groups.withColumnRenamed("node", "first"), "first", "left")
     return named.select("doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component", "first").alias("component_id"))
@@ -200,22 +198,14 @@ def with_enough_columns(columns: DataFrame) -> DataFrame:
     return columns.withColumn("rows", rows).where(F.col("rows") >= F.greatest(F.lit(1), F.floor(F.col("n") * MARGIN))).drop("rows")
 
 
-def grouped(nodes: DataFrame, sets: DataFrame, pairs: DataFrame, compared: DataFrame, links: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Compare ``pairs`` in full: all pairs compared and linked so far, and
-    the groups (node, component) that the links make."""
-    pairs = stored(pairs, "pairs")
-    found = stored(linked(pairs, sets), "links")
-    if not found.isEmpty():
-        links = links.union(found)
-        edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-        groups = stored(connected_components(nodes, edges), "groups")
-    return compared.union(pairs), links, groups
+def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    return connected_components(nodes, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
 
 
-def partner_pairs(columns: DataFrame, orders: int) -> DataFrame:
+def partner_pairs(columns: DataFrame) -> DataFrame:
     """(a, b): documents of different groups, of which one is the first in
     some column by one of several orders, with several such columns."""
-    order = F.xxhash64("doc_id", F.pmod("shingle", F.lit(orders)))
+    order = F.xxhash64("doc_id", F.pmod("shingle", F.lit(PARTNERS)))
     partner = F.min(F.struct(order.alias("order"), "doc_id", "n", "component")).over(by_shingle())
     ids, sizes = (F.col("doc_id"), F.col("partner.doc_id")), (F.col("n"), F.col("partner.n"))
     return (
@@ -223,61 +213,64 @@ def partner_pairs(columns: DataFrame, orders: int) -> DataFrame:
         .where((F.col("component") != F.col("partner.component")) & (F.least(*sizes) * 4 >= F.greatest(*sizes) * 3))
         .groupBy(F.least(*ids).alias("a"), F.greatest(*ids).alias("b"))
         .agg(F.count(F.lit(1)).alias("shared"), F.min(F.least(*sizes)).alias("n"))
-        .where(F.col("shared") >= F.greatest(F.lit(LEAST_SHARED), F.col("n") * MARGIN / (2 * orders)))
+        .where(F.col("shared") >= F.greatest(F.lit(LEAST_SHARED), F.col("n") * MARGIN / (2 * PARTNERS)))
         .select("a", "b")
     )
 
 
-def product_pairs(columns: DataFrame) -> DataFrame:
-    """(a, b): documents of different groups that share enough ``columns``
-    (shingle, doc_id, n, component) to link.
+def product_links(columns: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, b): links that join all groups of ``columns`` (shingle, doc_id, n,
+    component) which have any link between them.
 
     The product of the document x shingle matrix with its transpose, in
-    blocks. Columns with the same smallest document are multiplied together,
-    as near copies share most of theirs. Documents of such a block are dealt
-    to parts of about ``BLOCK``, and each two parts are one task's work. Of
-    all the columns that a link needs, one block has at least its share by the
-    number of blocks that the document is in.
+    blocks. Columns with the same smallest document make a block, as near
+    copies share most of theirs. Of all the columns that a link needs, some
+    block has at least its share by the number of blocks that a document is
+    in, so documents with fewer leave the block. The others are dealt to
+    parts of bounded size, and each two parts are one task's work.
     """
     blocked = columns.withColumn("block", F.min("doc_id").over(by_shingle()))
-    blocks = blocked.groupBy("block").agg(F.ceil(F.approx_count_distinct("doc_id") / BLOCK).alias("parts"))
-    of_document = blocked.groupBy("doc_id").agg(F.countDistinct("block").alias("blocks"))
+    entries = blocked.groupBy("block", "doc_id").agg(F.count(F.lit(1)).alias("shared"), F.first("n").alias("n"), F.first("component").alias("component"))
+    blocks_of_it = F.count(F.lit(1)).over(Window.partitionBy("doc_id"))
+    entries = stored(entries.withColumn("blocks", blocks_of_it).where(F.col("shared") * F.col("blocks") >= F.floor(F.col("n") * MARGIN)), "block-entries")
+    parts = F.ceil(F.greatest(F.count(F.lit(1)) / DOCUMENTS_A_PART, F.sum("n") / SHINGLES_A_PART))
+    blocks = entries.groupBy("block").agg(parts.alias("parts"), F.min("component").alias("first"), F.max("component").alias("last"))
+    blocks = small_side(stored(blocks.where("first != last").select("block", "parts"), "blocks"))
     dealt = (
-        stored(blocked, "product-columns")
-        .join(blocks, "block")
-        .join(of_document, "doc_id")
+        entries.join(blocks, "block")
         .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
+        .join(sets.select("doc_id", "shingles"), "doc_id")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select("block", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "shingle", "doc_id", "n", "component", "blocks")
+        .select("block", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "doc_id", "n", "component", "shingles")
     )
     return dealt.groupBy("block", "low", "high").applyInPandas(multiply, "a long, b long").distinct()
 
 
 def multiply(rows: pd.DataFrame) -> pd.DataFrame:
-    """The pairs of one block's two parts."""
+    """Links between the documents of two parts, or within one, that join
+    their groups: the product's rows one by one, less what is joined already."""
     low, high = rows["low"].iloc[0], rows["high"].iloc[0]
-    documents = rows.drop_duplicates("doc_id").sort_values("doc_id")
-    shingles, column = np.unique(rows["shingle"].to_numpy(), return_inverse=True)
-    row = np.searchsorted(documents["doc_id"].to_numpy(), rows["doc_id"].to_numpy())
-    left, right = (np.flatnonzero(documents["part"].to_numpy() == part) for part in (low, high))
-    by_column = np.argsort(column, kind="stable")
-    row, column = row[by_column], column[by_column]
-    shared = np.zeros((len(left), len(right)), np.float32)
-    for start in range(0, len(shingles), COLUMNS_AT_ONCE):
-        a, b = np.searchsorted(column, [start, start + COLUMNS_AT_ONCE])
-        ones = np.zeros((len(documents), min(COLUMNS_AT_ONCE, len(shingles) - start)), np.float32)
-        ones[row[a:b], column[a:b] - start] = 1
-        shared += ones[left] @ ones[right].T
-    n, group, blocks, ids = (documents[c].to_numpy() for c in ("n", "component", "blocks", "doc_id"))
-    n_a, n_b = n[left][:, None], n[right][None, :]
-    overlap = -(-(n_a + n_b) * 75 // 175)
-    prefix = lambda size: size - -(-size * 3 // 4) + 1 + (size * MARGIN).astype(int)
-    needed = np.minimum(prefix(n_a) - (n_a - overlap), prefix(n_b) - (n_b - overlap)) / np.minimum(blocks[left][:, None], blocks[right][None, :])
-    found = (shared >= np.maximum(1, needed)) & (np.minimum(n_a, n_b) * 4 >= np.maximum(n_a, n_b) * 3) & (group[left][:, None] != group[right][None, :])
-    if low == high:
-        found &= ids[left][:, None] < ids[right][None, :]
-    a, b = np.nonzero(found)
-    return pd.DataFrame({"a": np.minimum(ids[left][a], ids[right][b]), "b": np.maximum(ids[left][a], ids[right][b])})
+    ids, n, part, group = (rows[c].to_numpy(copy=True) for c in ("doc_id", "n", "part", "component"))
+    document = np.repeat(np.arange(len(rows)), rows["shingles"].map(len))
+    _, column, counts = np.unique(np.concatenate(rows["shingles"].to_list()), return_inverse=True, return_counts=True)
+    shared = counts[column] > 1
+    size = np.bincount(document[shared], minlength=len(rows))
+    of_document = np.split(column[shared], np.cumsum(size)[:-1])
+    own, links = np.zeros(len(counts), bool), []
+    for i in np.flatnonzero(part == low):
+        others = (part == high) & (group != group[i]) & (np.minimum(size, size[i]) * 175 >= (n + n[i]) * 75)
+        if low == high:
+            others[:i] = False
+        others = np.flatnonzero(others)
+        if len(others):
+            own[of_document[i]] = True
+            overlap = np.add.reduceat(own[np.concatenate([of_document[j] for j in others])], np.cumsum(size[others]) - size[others], dtype=np.int64)
+            own[of_document[i]] = False
+            found = others[overlap * 175 >= (n[others] + n[i]) * 75]
+            joined, first = np.unique(group[found], return_index=True)
+            links += [(min(ids[i], ids[j]), max(ids[i], ids[j])) for j in found[first]]
+            group[np.isin(group, joined)] = group[i]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
