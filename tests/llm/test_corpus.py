@@ -232,3 +232,13 @@ def test_pipeline_stages_keep_the_columns(spark, data_dir):
         docs = stage(spark, docs, folder).select("*")
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     assert corpus_pipeline.run(spark, folder).where(F.col("shard").between(0, 23)).count() > 900
+
+
+def test_groups_do_not_depend_on_how_links_are_dealt_to_tasks(spark, monkeypatch):
+    pairs = [(i, i + 1) for i in range(1, 40) if i % 10] + [(5, 25), (3, 3)]
+    nodes = spark.range(1, 45).withColumnRenamed("id", "node")
+    links = spark.createDataFrame(pairs, "a long, b long").repartition(4)
+    expected = {n: 1 if 1 <= n <= 10 or 21 <= n <= 30 else 11 if n <= 20 else 31 if n <= 40 else n for n in range(1, 45)}
+    assert {tuple(r) for r in similarity.components(nodes, links).collect()} == set(expected.items())
+    monkeypatch.setattr(similarity, "LINKS_A_TASK", 10)
+    assert {tuple(r) for r in similarity.components(nodes, links).collect()} == set(expected.items())

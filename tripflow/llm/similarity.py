@@ -18,6 +18,7 @@ PARTNERS = 8
 LEAST_SHARED = 2
 DOCUMENTS_A_PART = 1_000
 SHINGLES_A_PART = 1_000_000
+LINKS_A_TASK = 1_000_000
 COMMON_SHARE = 0.001
 LEAST_COMMON = 4
 MOST_COMMON = 200_000
@@ -199,7 +200,34 @@ def with_enough_columns(columns: DataFrame) -> DataFrame:
 
 
 def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    return connected_components(nodes, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    """(node, component): nodes with the smallest node that stored ``links``
+    (a, b) connect them to.
+
+    Each task first reduces up to ``LINKS_A_TASK`` links to their groups. Only
+    where several tasks did so can groups still need joining.
+    """
+    tasks = max(1, -(-links.count() // LINKS_A_TASK))
+    reduced = stored(links.coalesce(tasks).mapInPandas(joined, "a long, b long"), "joined-links")
+    if tasks > 1:
+        return connected_components(nodes, reduced.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    return nodes.join(reduced.withColumnRenamed("b", "node"), "node", "left").select("node", F.coalesce("a", "node").alias("component"))
+
+
+def joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """(smallest of its group, node) of all linked nodes but the smallest."""
+    above: dict[int, int] = {}
+
+    def smallest(node: int) -> int:
+        while (up := above.setdefault(node, node)) != node:
+            above[node] = node = above[up]
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch["a"].tolist(), batch["b"].tolist(), strict=True):
+            a, b = sorted((smallest(a), smallest(b)))
+            above[b] = a
+    groups = [(smallest(node), node) for node in list(above)]
+    yield pd.DataFrame([g for g in groups if g[0] != g[1]], columns=["a", "b"], dtype="int64")
 
 
 def partner_pairs(columns: DataFrame) -> DataFrame:
