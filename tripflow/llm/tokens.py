@@ -6,6 +6,7 @@ import json
 import re
 from collections.abc import Callable, Iterator
 from functools import cache, reduce
+from itertools import repeat
 
 import pandas as pd
 import regex
@@ -72,11 +73,13 @@ class Transducer:
 
     def merged(self, letters: str) -> list[str]:
         """Byte-pair merging as defined: the first-ranked pair, leftmost."""
-        tokens = list(letters)
+        tokens, never = list(letters), len(self.ranks)
         while len(tokens) > 1:
-            rank, i = min((self.ranks.get(pair, len(self.ranks)), i) for i, pair in enumerate(zip(tokens, tokens[1:])))
-            if rank == len(self.ranks):
+            ranks = [*map(self.ranks.get, zip(tokens, tokens[1:]), repeat(never))]
+            rank = min(ranks)
+            if rank == never:
                 break
+            i = ranks.index(rank)
             tokens[i : i + 2] = [tokens[i] + tokens[i + 1]]
         return tokens
 
