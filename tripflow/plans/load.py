@@ -73,6 +73,7 @@ def merge_into_table(
     null_safe_keys: bool = True,
     commit_groups: int = 1,
     on_commit=None,
+    before_write=None,
 ) -> MergeOutcome:
     stage_root = f"{layers.stage_root}/{table.replace('.', '_')}-{uuid.uuid4().hex[:12]}"
     parts = rules.partition_columns
@@ -89,8 +90,11 @@ def merge_into_table(
     )
     changed = [tuple(r) for r in writing.select(*parts).unionByName(moved_from).distinct().collect()]
     changed.sort(key=lambda v: tuple((x is None, x) for x in v))
+    outcome = MergeOutcome(table, labelled, batch_partitions, changed)
+    if before_write is not None:
+        before_write(outcome)
     write_partitions(spark, labelled, table, changed, parts, commit_groups=commit_groups, on_commit=on_commit)
-    return MergeOutcome(table, labelled, batch_partitions, changed)
+    return outcome
 
 
 def dedup_trip_batch(conformed: DataFrame, extra_columns=()) -> DataFrame:
