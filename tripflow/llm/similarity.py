@@ -158,7 +158,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         found.select(F.explode("common").alias("shingle")).groupBy("shingle").count().orderBy(F.desc("count"), "shingle").limit(MOST_COMMON).select("shingle")
     )
     late = np.sort(np.array(common.toPandas()["shingle"], dtype=np.int64).view(np.uint64))
-    classes = sizes.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("first"))
+    # Stored, so that the join below can split the members of a large class.
+    several = sizes.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    classes = small_side(stored(several.select("key", "first"), "copied-sets"))
     members = stored(sizes.join(classes, "key", "left").select("doc_id", "n", F.coalesce("first", "doc_id").alias("first")), "shingle-classes")
 
     # Columns with several documents.
