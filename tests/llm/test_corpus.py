@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 from datetime import datetime
@@ -128,6 +129,33 @@ def test_licences_by_sentences(spark):
     assert {(r.doc_id, r.licence) for r in found} == {(1, "Apache-2.0"), (2, "MIT")}
 
 
+def test_every_licence_rule_finds_its_own_text(spark):
+    texts, expected = [], set()
+    for licence, rule in licences.RULES:
+        for wordings in itertools.product(*(licences.SENTENCES[identifier] for identifier in rule)):
+            expected.add((len(texts), licence, " ".join(rule)))
+            texts.append("\n".join(wordings))
+    found = licences.licences(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert expected <= {tuple(r) for r in found}
+
+
+def test_usual_notices_state_their_licences(spark):
+    gpl = """{} is free software: you can redistribute it and/or modify
+        it under the terms of the GNU General Public License as published by
+        the Free Software Foundation, either version 3 of the License, or
+        (at your option) any later version."""
+    mpl = """This Source Code Form is subject to the terms of the Mozilla Public
+        License, v. 2.0. If a copy of the MPL was not distributed with this
+        file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+    apache = """Licensed under the Apache License, Version 2.0 (the "License");
+        you may not use this file except in compliance with the License."""
+    texts = [gpl.format("This program"), gpl.format("Example"), mpl, mpl.replace("v. 2.0", "v.\n2.0"), apache]
+    found = licences.licences(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == [
+        (0, "GPL-3.0-or-later"), (1, "GPL-3.0-or-later"), (2, "MPL-2.0"), (3, "MPL-2.0"), (4, "Apache-2.0"),
+    ]
+
+
 def vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 

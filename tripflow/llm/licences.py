@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.frames import literal_rows
 
-# Identifiers of licence sentences and their usual wordings.
+# Identifiers of licence sentences and their usual wordings, each one sentence
+# as SENTENCE_END cuts them.
 SENTENCES = {
     "apache-notice": [
         "Licensed under the Apache License, Version 2.0.",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+        'Licensed under the Apache License, Version 2.0 (the "License");',
     ],
     "apache-copy": ["You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"],
     "mit-notice": ["Released under the MIT License.", "Licensed under the MIT License.", "This project is licensed under the MIT License."],
@@ -28,8 +29,8 @@ SENTENCES = {
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is licensed under the GNU General Public License, version 3.",
     ],
-    "gpl-free": [
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
+    "gpl3-or-later": [  # follows "This program is free software:", or another name
+        "you can redistribute it and/or modify it under the terms of the GNU General Public "
         "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
     ],
     "bsd-grant": [
@@ -59,7 +60,7 @@ RULES = [
     ("MIT", ["mit-notice"]),
     ("MIT", ["mit-grant", "mit-condition"]),
     ("GPL-3.0-only", ["gpl3-notice"]),
-    ("GPL-3.0-or-later", ["gpl-free"]),
+    ("GPL-3.0-or-later", ["gpl3-or-later"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-4"]),
@@ -68,9 +69,11 @@ RULES = [
     ("all-rights-reserved", ["reserved"]),
 ]
 
-# A sentence ends at . ! ? ; or : before white space, or at an empty line.
-SENTENCE_END = r"(?<=[.!?;:])\s+|\n\s*\n"
-LINE_OR_SENTENCE_END = r"(?<=[.!?;:])\s+|\s*\n\s*"
+# A sentence ends at . ! ? ; or : before white space, or at an empty line, but
+# not within a version such as "v. 2.0".
+STOP = r"(?<=[.!?;:])(?!(?<=\b[vV]\.)\s+\d)\s+"
+SENTENCE_END = STOP + r"|\n\s*\n"
+LINE_OR_SENTENCE_END = STOP + r"|\s*\n\s*"
 
 
 def normalised(sentence: Column) -> Column:
@@ -89,11 +92,7 @@ def licences(documents: DataFrame) -> DataFrame:
     repeated rows give one row for each licence.
     """
     spark = documents.sparkSession
-    wordings = []
-    for identifier, texts in SENTENCES.items():
-        for text in texts:
-            parts = text.replace("; ", ";\n").split("\n")  # a text is cut there, too
-            wordings.append((identifier, parts[0]))
+    wordings = [(identifier, text) for identifier, texts in SENTENCES.items() for text in texts]
     known = literal_rows(spark, wordings, ["identifier", "wording"]).select("identifier", normalised(F.col("wording")).alias("sentence"))
     readings = F.array(F.split("text", SENTENCE_END), F.split("text", LINE_OR_SENTENCE_END))
     found = (
