@@ -29,6 +29,12 @@ def _rows():
         _trip(3, 4, 50.0, 100.0, 110.0, 10, offset=104),  # 300 miles per hour
         _trip(3, 4, 1.0, 8.0, 10.0, 5, vendor=None, offset=105),  # ordinary, unknown vendor
         _trip(5, 5, None, None, 9.0, 7, offset=106),      # missing distance and fare
+        _trip(1, 9, 2.0, 90.0, 95.0, 12, offset=107),     # few trips between the zones: far above the pickup zone
+        _trip(1, 9, 2.0, 5.5, 9.0, 12, offset=108),       # the same zones, ordinary
+        _trip(1, None, 2.0, 70.0, 75.0, 12, offset=109),  # unknown dropoff zone: far above the pickup zone
+        _trip(7, 8, 2.0, 99.0, 105.0, 12, offset=110),    # few trips from the zone: far above the fleet
+        _trip(None, 8, 2.0, 60.0, 65.0, 12, offset=111),  # unknown pickup zone: far above the fleet
+        _trip(1, 2, 2.0, 40.0, 45.0, 12, fleet="green", offset=112),  # the only trip of its fleet
     ]
     return rows
 
@@ -38,10 +44,11 @@ def _brute(rows):
     for r in rows:
         fleet, _, _, _, pu, do, miles, fare, _ = r
         if miles is not None and miles > 0 and fare is not None:
-            rates.setdefault((fleet, pu, do), []).append(fare / miles)
+            for key in _groups(fleet, pu, do):
+                rates.setdefault(key, []).append(fare / miles)
     base = {}
     for key, values in rates.items():
-        if len(values) >= anomalies.MIN_PAIR_TRIPS:
+        if len(values) >= anomalies.MIN_PAIR_TRIPS or len(key) == 1:
             med = _lower_median(values)
             base[key] = (med, _lower_median([abs(v - med) for v in values]))
     out = {}
@@ -57,8 +64,8 @@ def _brute(rows):
             reasons.append("charged_zero_distance")
         if minutes > 0 and miles is not None and miles / (minutes / 60) > anomalies.MAX_MPH:
             reasons.append("impossible_speed")
-        if (fleet, pu, do) in base and miles and miles > 0 and fare is not None:
-            med, mad = base[(fleet, pu, do)]
+        if miles and miles > 0 and fare is not None:
+            med, mad = next(base[key] for key in _groups(fleet, pu, do) if key in base)
             if abs(fare / miles - med) > anomalies.MAX_DEVIATIONS * max(mad, 0.01):
                 reasons.append("fare_per_mile_outlier")
         if reasons:
@@ -66,6 +73,11 @@ def _brute(rows):
     return out
 
 
+def _groups(fleet, pu, do):
+    """The groups whose trips a trip is compared with, narrowest first."""
+    return [key for key in ((fleet, pu, do), (fleet, pu), (fleet,)) if None not in key]
+
+
 def _lower_median(values):
     ordered = sorted(values)
     return ordered[(len(ordered) + 1) // 2 - 1]
@@ -83,6 +95,8 @@ def test_flags_match_brute_force(spark):
     }
     want = _brute(rows)
     assert got == want
+    outliers = {start.minute + 60 * (start.hour - 9) for (start, _, _), reasons in got.items() if "fare_per_mile_outlier" in reasons}
+    assert {107, 109, 110, 111} <= outliers and not {108, 112} & outliers
     assert {reason for reasons in want.values() for reason in reasons} == {
         "negative_total", "charged_zero_duration", "charged_zero_distance", "impossible_speed", "fare_per_mile_outlier",
     }
