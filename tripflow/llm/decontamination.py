@@ -56,6 +56,11 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, masks: tuple[str, .
     some stretch scores ``LONG_OVERLAP`` (``longest_overlap``). Items
     shorter than every mask cannot be told from chance and match nothing;
     missing and empty texts match nothing. Of repeated rows, the best counts.
+
+    Short items with many substitutions can be missed, as no seed survives
+    some placements of them. With ``MASKS``, that is 18 % of the placements of
+    4 substitutions in 16 tokens and 7 % of 5 in 20, but 15 % of 2 in 12 and
+    67 % of 1 in 9. From 14 tokens on, up to 2 are always found.
     """
     items = stored(benchmark.select("item_id", tokens("text").alias("tokens")), "benchmark-tokens")
     known = stored(seeds(items, "item_id", masks).withColumnRenamed("position", "item_position").distinct(), "benchmark-seeds")
