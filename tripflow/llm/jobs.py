@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.llm.clustering import clustered, integer_vectors
 from tripflow.llm.decontamination import contaminated
 from tripflow.llm.frames import read_table
+from tripflow.llm.infilling import infilling_examples, original_text
 from tripflow.llm.licences import licences
 from tripflow.llm.mixing import mixed_words
 from tripflow.llm.sharding import shard_slots
@@ -79,3 +81,19 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that a mix by source weights takes of every document."""
     return mixed_words(read_table(spark, folder, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every 64-component embedding with its cluster of eight."""
+    vectors = integer_vectors(read_table(spark, folder, "embeddings"), components=64)
+    return clustered(vectors, components=64, clusters=8, rounds=10, seed=3)
+
+
+def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, described by digests of
+    the example and of the text rebuilt from it."""
+    examples = infilling_examples(read_table(spark, folder, "documents"))
+    restored = original_text(F.col("output"), F.col("form"))
+    return examples.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256")
+    )
