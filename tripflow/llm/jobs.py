@@ -13,6 +13,7 @@ from tripflow.llm.frames import read_table
 from tripflow.llm.infilling import infilling_examples, original_text
 from tripflow.llm.licences import licences
 from tripflow.llm.mixing import mixed_words
+from tripflow.llm.odd_sketches import near_copies
 from tripflow.llm.sharding import shard_slots
 from tripflow.llm.similarity import near_duplicates
 from tripflow.llm.token_ids import read_token_ids, write_token_ids
@@ -97,3 +98,8 @@ def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
     return examples.select(
         "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256")
     )
+
+
+def copied_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near copies by two-word shingles."""
+    return near_copies(read_table(spark, folder, "documents"))
