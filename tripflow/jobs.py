@@ -117,6 +117,7 @@ upsert_silver = scenarios.upsert_silver_restated
 upsert_gold = scenarios.upsert_gold_restated
 reload_restated_month = scenarios.reload_restated_month
 rerun_unchanged_load = scenarios.rerun_unchanged_load
+recover_interrupted_update = scenarios.recover_interrupted_update
 restart_interrupted_load = scenarios.restart_interrupted_load
 load_next_month = scenarios.load_next_month
 diff_restated_file = scenarios.diff_restated_file

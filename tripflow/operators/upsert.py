@@ -8,10 +8,11 @@ Every resulting row is labelled:
 * ``inserted``  - batch row without a match;
 * ``updated``   - matched, and some compared column differs (NULL equals NULL);
 * ``unchanged`` - matched and equal;
-* ``kept``      - target row without a match.
+* ``kept``      - target row without a match;
+* ``deleted``   - the same, where the batch is all that the target should hold.
 
 Writing the labelled rows back is done by ``catalog.write_partitions``, which
-rewrites only partitions that hold an inserted or updated row.
+rewrites only partitions that hold an inserted, updated or deleted row.
 """
 
 from __future__ import annotations
@@ -31,7 +32,9 @@ INSERTED = "inserted"
 UPDATED = "updated"
 UNCHANGED = "unchanged"
 KEPT = "kept"
+DELETED = "deleted"
 WRITING_ACTIONS = (INSERTED, UPDATED)
+CHANGING_ACTIONS = (*WRITING_ACTIONS, DELETED)
 PREVIOUS_PREFIX = "_previous_"
 
 
@@ -106,6 +109,7 @@ def label_merge(
     rules: MergeRules,
     run_ts: dt.datetime | None = None,
     null_safe_keys: bool = True,
+    delete_missing: bool = False,
 ) -> DataFrame:
     """Merge ``batch`` into ``target`` rows; every output row carries ``action``.
 
@@ -119,7 +123,7 @@ def label_merge(
     in_batch = F.col("b__present").isNotNull()
     action = (
         F.when(in_target & in_batch, F.when(detect_changes(rules.compared), F.lit(UPDATED)).otherwise(F.lit(UNCHANGED)))
-        .when(in_target, F.lit(KEPT))
+        .when(in_target, F.lit(DELETED if delete_missing else KEPT))
         .otherwise(F.lit(INSERTED))
     )
     labelled = joined.withColumn(ACTION, action)

@@ -2,19 +2,22 @@
 
 Each load is one DataFrame plan up to a staged merge:
 
-* the batch is written once to the stage folder (it is read twice: for the
-  partitions it touches and for the join), which also cuts its lineage;
+* the batch is written once to the stage folder (it is read several times),
+  which also cuts its lineage;
 * the target is read only in the partitions the batch touches (a partition
   filter, so the scan prunes);
-* the labelled merge result is staged too, so the join runs once and the
-  partition rewrite reads plain files;
-* only partitions holding an inserted or updated row are rewritten.
+* a first join counts rows by partition and action; only partitions with an
+  inserted, updated or deleted row are joined again, stored and rewritten, so
+  a load that changes nothing writes nothing;
+* the stored rows and a record of the write let the next run finish it if this
+  one dies.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,13 +27,15 @@ from .. import spec
 from ..operators.dedup import keep_one_per_key
 from ..operators.quality import valid_trips
 from ..operators.upsert import (
-    ACTION, GOLD_RULES, PREVIOUS_PREFIX, SILVER_RULES, UPDATED, WRITING_ACTIONS, MergeRules, label_merge,
+    ACTION, CHANGING_ACTIONS, DELETED, GOLD_RULES, PREVIOUS_PREFIX, SILVER_RULES, UPDATED, MergeRules, label_merge,
 )
 from ..scope import Scope
 from ..sources.bronze import scan_bronze
 from ..sources.catalog import (
     LayerTables, create_layer_tables, distinct_partitions, partition_filter, require_table, write_partitions,
 )
+from ..sources.files import HadoopFiles
+from ..sources.journal import clear_record, finish_pending_write, pending_folder, record_write, stored_rows
 from ..sources.landing import PublisherTables, failed_files, land_trip_files
 
 
@@ -45,15 +50,22 @@ class LandingError(RuntimeError):
 
 @dataclass
 class MergeOutcome:
-    """Result of one staged merge into a layer table."""
+    """Result of one merge into a layer table.
+
+    ``counts`` has the number of rows by action for each partition the merge
+    looked at. ``labelled`` holds the rows of the rewritten partitions while the
+    merge calls ``before_write``; with ``keep_labels`` it holds those of all
+    partitions looked at, until the table's next merge.
+    """
 
     table: str
     labelled: DataFrame
     batch_partitions: list
     written_partitions: list
+    counts: dict[tuple, dict[str, int]]
 
     def rows(self) -> DataFrame:
-        """Labelled rows of the partitions the batch touched, without helpers."""
+        """Labelled rows without helper columns."""
         return self.labelled.drop(*[c for c in self.labelled.columns if c.startswith(PREVIOUS_PREFIX)])
 
 
@@ -63,6 +75,10 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_order(partitions) -> list[tuple]:
+    return sorted(partitions, key=lambda v: tuple((x is None, x) for x in v))
+
+
 def merge_into_table(
     spark: SparkSession,
     layers: LayerTables,
@@ -74,27 +90,58 @@ def merge_into_table(
     commit_groups: int = 1,
     on_commit=None,
     before_write=None,
+    partitions: list[tuple] | None = None,
+    delete_missing: bool = False,
+    keep_labels: bool = False,
 ) -> MergeOutcome:
-    stage_root = f"{layers.stage_root}/{table.replace('.', '_')}-{uuid.uuid4().hex[:12]}"
+    """Merge ``batch`` into ``table``, rewriting only partitions that change.
+
+    A write that an earlier run left unfinished is completed first. The merge
+    looks at the partitions of the batch, or at ``partitions`` if given; with
+    ``delete_missing`` the batch is all that these should hold, and other rows
+    leave them. ``before_write(outcome)`` sees the labelled rows before the
+    write is recorded, so what it derives from them is never lost: if the run
+    dies earlier, the next one labels the same rows again.
+    """
     parts = rules.partition_columns
-    staged_batch = stage(batch, f"{stage_root}/batch")
-    batch_partitions = distinct_partitions(staged_batch, parts)
-    target = spark.table(table).where(partition_filter(batch_partitions, parts)).select(*rules.columns)
-    labelled = stage(
-        label_merge(target, staged_batch, rules, run_ts=run_ts, null_safe_keys=null_safe_keys),
-        f"{stage_root}/merged",
-    )
-    writing = labelled.where(F.col(ACTION).isin(list(WRITING_ACTIONS)))
-    moved_from = labelled.where(F.col(ACTION) == UPDATED).select(
-        *[F.col(f"{PREVIOUS_PREFIX}{p}").alias(p) for p in parts]
-    )
-    changed = [tuple(r) for r in writing.select(*parts).unionByName(moved_from).distinct().collect()]
-    changed.sort(key=lambda v: tuple((x is None, x) for x in v))
-    outcome = MergeOutcome(table, labelled, batch_partitions, changed)
-    if before_write is not None:
-        before_write(outcome)
-    write_partitions(spark, labelled, table, changed, parts, commit_groups=commit_groups, on_commit=on_commit)
-    return outcome
+    finish_pending_write(spark, layers, table, parts)
+    own_folder = f"{layers.stage_root}/{table.replace('.', '_')}-{uuid.uuid4().hex[:12]}"
+    try:
+        staged_batch = stage(batch, f"{own_folder}/batch")
+        if partitions is None:
+            partitions = distinct_partitions(staged_batch, parts)
+
+        def labelled(wanted: list[tuple]) -> DataFrame:
+            target, rows = (df.where(partition_filter(wanted, parts)) for df in (spark.table(table), staged_batch))
+            return label_merge(target.select(*rules.columns), rows, rules, run_ts, null_safe_keys, delete_missing)
+
+        previous = [f"{PREVIOUS_PREFIX}{p}" for p in parts]
+        counts, changed = defaultdict(Counter), set()
+        for row in labelled(partitions).groupBy(*parts, *previous, ACTION).count().collect():
+            partition = tuple(row[p] for p in parts)
+            counts[partition][row[ACTION]] += row["count"]
+            if row[ACTION] in CHANGING_ACTIONS:
+                changed.add(partition)
+            if row[ACTION] == UPDATED:  # also the partition that the row leaves
+                changed.add(tuple(row[p] for p in previous))
+        remaining = {p for p, actions in counts.items() if set(actions) != {DELETED}}
+        folder = pending_folder(layers, table)
+        written, emptied = in_order(changed & remaining), in_order(changed - remaining)
+        if not changed and not keep_labels:
+            return MergeOutcome(table, labelled([]), partitions, [], counts)
+        rows = stored_rows(spark, folder, labelled(partitions if keep_labels else in_order(changed)))
+        outcome = MergeOutcome(table, rows, partitions, written + emptied, counts)
+        if before_write is not None:
+            before_write(outcome)
+        record_write(spark, folder, written, emptied)
+        staying = rows.where(F.col(ACTION) != DELETED)
+        write_partitions(spark, staying, table, written, parts, commit_groups, on_commit, emptied)
+        clear_record(spark, folder)
+        if not keep_labels:
+            HadoopFiles(spark).remove_own_folder(f"{folder}/rows")
+        return outcome
+    finally:
+        HadoopFiles(spark).remove_own_folder(own_folder)
 
 
 def dedup_trip_batch(conformed: DataFrame, extra_columns=()) -> DataFrame:
@@ -130,6 +177,8 @@ def load_silver(
     if_missing: str = "error",
     commit_groups: int = 1,
     on_commit=None,
+    before_write=None,
+    keep_labels: bool = False,
 ) -> MergeOutcome | None:
     """Conform, deduplicate and upsert the scope's bronze files into silver."""
     if not require_table(spark, layers.silver, if_missing):
@@ -138,6 +187,7 @@ def load_silver(
     return merge_into_table(
         spark, layers, layers.silver, batch, SILVER_RULES,
         run_ts=run_ts, null_safe_keys=null_safe_keys, commit_groups=commit_groups, on_commit=on_commit,
+        before_write=before_write, keep_labels=keep_labels,
     )
 
 
@@ -149,6 +199,8 @@ def load_gold(
     if_missing: str = "error",
     commit_groups: int = 1,
     on_commit=None,
+    before_write=None,
+    keep_labels: bool = False,
 ) -> MergeOutcome | None:
     """Filter, deduplicate and upsert the scope's silver periods into gold."""
     if not require_table(spark, layers.gold, if_missing):
@@ -157,6 +209,7 @@ def load_gold(
     return merge_into_table(
         spark, layers, layers.gold, batch, GOLD_RULES,
         null_safe_keys=null_safe_keys, commit_groups=commit_groups, on_commit=on_commit,
+        before_write=before_write, keep_labels=keep_labels,
     )
 
 
@@ -180,10 +233,13 @@ def load_all(
 ) -> LoadAllOutcome:
     """Create tables, land files, load silver, load gold, in that order.
 
-    Stops before silver, naming every failed file, if any file of the scope
+    Existing tables are opened with all their partitions, and a write that an
+    earlier run left unfinished is completed before anything else. Stops before silver, naming every failed file, if any file of the scope
     failed to land; silver and gold are then unchanged.
     """
     create_layer_tables(spark, layers)
+    for table in (layers.silver, layers.gold):
+        finish_pending_write(spark, layers, table, spec.PARTITION_COLUMNS)
     report = land_trip_files(spark, scope, source, bronze_root)
     failed = failed_files(report)
     if failed:

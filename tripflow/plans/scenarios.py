@@ -18,7 +18,7 @@ from ..operators.dedup import keep_one_per_key
 from ..operators.conform import conform_schema
 from ..operators.upsert import ACTION, GOLD_RULES, KEPT, SILVER_RULES, MergeRules
 from ..scope import DEFAULT_SCOPE, Scope
-from ..sources.catalog import create_layer_tables, partition_files
+from ..sources.catalog import create_layer_tables, empty_partition, partition_files
 from ..sources.landing import RESTATED_PUBLICATION, PublisherTables, land_trip_files
 from .deploy import Deployment, new_deployment, run_load_all
 from .load import (
@@ -58,7 +58,7 @@ def upsert_silver_restated(spark: SparkSession, source_root: str) -> DataFrame:
     run_load_all(spark, d)
     land_restated_month(spark, d)
     batch = silver_batch(spark, d.bronze_root, RESTATED_SCOPE)
-    outcome = merge_into_table(spark, d.layers, d.layers.silver, batch, SILVER_RULES)
+    outcome = merge_into_table(spark, d.layers, d.layers.silver, batch, SILVER_RULES, keep_labels=True)
     return labelled_table(spark, outcome, SILVER_RULES)
 
 
@@ -71,7 +71,7 @@ def reload_restated_month(spark: SparkSession, source_root: str, labelled_gold:
     run_load_all(spark, d)
     land_restated_month(spark, d)
     load_silver(spark, d.layers, DEFAULT_SCOPE, d.bronze_root)
-    outcome = load_gold(spark, d.layers, DEFAULT_SCOPE)
+    outcome = load_gold(spark, d.layers, DEFAULT_SCOPE, keep_labels=labelled_gold)
     if labelled_gold:
         return labelled_table(spark, outcome, GOLD_RULES)
     return d.gold(spark)
@@ -137,6 +137,29 @@ def restart_interrupted_load(spark: SparkSession, source_root: str, commit_group
     return d.silver(spark)
 
 
+def recover_interrupted_update(spark: SparkSession, source_root: str) -> DataFrame:
+    """Silver after a reload of the restated month that died when its partition
+    had lost the old rows and not received the new ones, and one more run.
+
+    Rows that only the table held, as the restated file no longer has them,
+    come back from the recorded write."""
+    d = new_deployment(spark, source_root, "recover")
+    run_load_all(spark, d)
+    land_restated_month(spark, d)
+
+    def die(index, partitions):
+        empty_partition(spark, d.layers.silver, (2023, 3, "yellow"), spec.PARTITION_COLUMNS)
+        raise LoadInterrupted("stopped while replacing yellow trips of March")
+
+    try:
+        load_silver(spark, d.layers, DEFAULT_SCOPE, d.bronze_root, commit_groups=4, on_commit=die)
+    except LoadInterrupted:
+        pass
+    load_silver(spark, d.layers, DEFAULT_SCOPE, d.bronze_root)
+    load_gold(spark, d.layers, DEFAULT_SCOPE)
+    return d.silver(spark)
+
+
 def load_next_month(spark: SparkSession, source_root: str) -> DataFrame:
     """Default load, then June for both fleets (stops: green June is missing),
     then June for yellow only; returns gold."""

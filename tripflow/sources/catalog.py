@@ -9,6 +9,7 @@ written rows and leaves every other partition's files untouched.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,6 +143,20 @@ def distinct_partitions(df: DataFrame, columns) -> list[tuple]:
     return [tuple(r) for r in df.select(*columns).distinct().collect()]
 
 
+def empty_partition(spark: SparkSession, table: str, partition: tuple, partition_columns) -> None:
+    """Leave one partition of ``table`` without rows."""
+    fields = [f for f in spark.table(table).schema if f.name not in partition_columns]
+    if None in partition:  # SQL cannot name a NULL partition; overwrite its folder
+        files = spark.table(table).where(partition_filter([partition], partition_columns)).inputFiles()
+        for folder in {unquote(file.rsplit("/", 1)[0]) for file in files}:
+            spark.createDataFrame([], T.StructType(fields)).write.mode("overwrite").parquet(folder)
+        spark.catalog.refreshTable(table)
+        return
+    chosen = ", ".join(f"{c} = {_quote(v) if isinstance(v, str) else v}" for c, v in zip(partition_columns, partition, strict=True))
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in fields)
+    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({chosen}) SELECT {nothing} FROM range(0)")
+
+
 def write_partitions(
     spark: SparkSession,
     rows: DataFrame,
@@ -150,16 +165,20 @@ def write_partitions(
     partition_columns,
     commit_groups: int = 1,
     on_commit=None,
+    emptied: list[tuple] = (),
 ) -> int:
     """Replace the listed partitions of ``table`` with the matching ``rows``.
 
     ``rows`` must hold every row those partitions should contain afterwards.
     Partitions not listed keep their files. The partitions are committed in
     ``commit_groups`` separate writes; ``on_commit(index, partitions)`` is
-    called after each. Returns the number of partitions written.
+    called after each. Those in ``emptied`` are left without rows. Returns the
+    number of partitions written.
     """
+    for partition in emptied:
+        empty_partition(spark, table, partition, partition_columns)
     if not partitions:
-        return 0
+        return len(emptied)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     table_columns = spark.table(table).columns
     part_schema = T.StructType([rows.schema[c] for c in partition_columns])
@@ -178,7 +197,7 @@ def write_partitions(
         )
         if on_commit is not None:
             on_commit(index, group)
-    return len(partitions)
+    return len(partitions) + len(emptied)
 
 
 def partition_files(spark: SparkSession, table: str, partition_columns) -> DataFrame:

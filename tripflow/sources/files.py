@@ -33,6 +33,22 @@ class HadoopFiles:
     def mkdirs(self, path: str) -> None:
         self._fs(path).mkdirs(self._path(path))
 
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small file, replacing an earlier one."""
+        out = self._fs(path).create(self._path(path), True)
+        out.write(bytearray(text, "utf-8"))
+        out.close()
+
+    def read_text(self, path: str) -> str:
+        """The content of a small file; empty if there is none."""
+        if not self.is_file(path):
+            return ""
+        stream = self._fs(path).open(self._path(path))
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
     def list_data_files(self, folder: str) -> list[str]:
         """Visible files directly inside ``folder`` (no ``_`` or ``.`` prefix)."""
         fs = self._fs(folder)
