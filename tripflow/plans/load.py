@@ -156,7 +156,7 @@ def silver_batch(spark: SparkSession, bronze_root: str, scope: Scope, keep_extra
     return dedup_trip_batch(conformed, extras)
 
 
-def gold_batch(silver: DataFrame, scope: Scope) -> DataFrame:
+def gold_batch(silver: DataFrame, scope: Scope, survivor_order=spec.GOLD_SURVIVOR_ORDER) -> DataFrame:
     """Rows the gold load writes: valid in-period trips, one per gold key.
 
     The fleet list of the scope is not applied. Among silver rows sharing a
@@ -164,7 +164,7 @@ def gold_batch(silver: DataFrame, scope: Scope) -> DataFrame:
     greatest passenger count.
     """
     valid = valid_trips(silver, scope.year, scope.months)
-    return keep_one_per_key(valid, spec.GOLD_KEY, spec.GOLD_SURVIVOR_ORDER).select(*spec.GOLD_COLUMNS)
+    return keep_one_per_key(valid, spec.GOLD_KEY, survivor_order).select(*spec.GOLD_COLUMNS)
 
 
 def load_silver(

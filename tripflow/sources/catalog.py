@@ -97,6 +97,12 @@ def create_layer_tables(spark: SparkSession, layers: LayerTables) -> None:
     )
 
 
+def forget_tables(spark: SparkSession, layers: LayerTables) -> None:
+    """Take the tables out of the catalogue; their data stays where it is."""
+    for name in (layers.silver, layers.gold):
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def describe_tables(spark: SparkSession, names) -> DataFrame:
     """Catalog entries of tables: one row per column with type and comments."""
     rows = []

@@ -89,7 +89,7 @@ def landing_manifest(scope: Scope, bronze_root: str):
     ]
 
 
-def _holdings(spark: SparkSession, source: PublisherTables, manifest) -> dict:
+def holdings(spark: SparkSession, source: PublisherTables, manifest) -> dict:
     """Which source table holds each wanted file, from one distinct scan."""
     wanted_by_table: dict[str, list[str]] = {}
     for entry in manifest:
@@ -104,10 +104,10 @@ def _holdings(spark: SparkSession, source: PublisherTables, manifest) -> dict:
         for table, names in wanted_by_table.items()
     ]
     found = reduce(DataFrame.unionByName, frames).distinct().collect()
-    holdings: dict[str, str] = {}
+    table_of: dict[str, str] = {}
     for row in found:
-        holdings.setdefault(row["file_name"], row["table"])
-    return holdings
+        table_of.setdefault(row["file_name"], row["table"])
+    return table_of
 
 
 def land_trip_files(
@@ -122,15 +122,26 @@ def land_trip_files(
     Unknown fleets are rejected before anything is copied. A rerun replaces
     the bronze copy of each file.
     """
-    manifest = landing_manifest(scope, bronze_root)
+    return land_files(spark, landing_manifest(scope, bronze_root), source, bronze_root, report_path)
+
+
+def land_files(
+    spark: SparkSession,
+    manifest: list[dict],
+    source: PublisherTables,
+    bronze_root: str,
+    report_path: str | None = None,
+) -> DataFrame:
+    """Land the files of ``manifest``, whose entries are like those of
+    ``landing_manifest``, and return the per-file report."""
     files = HadoopFiles(spark)
-    holdings = _holdings(spark, source, manifest)
+    held_by = holdings(spark, source, manifest)
     errors: dict[str, str] = {}
 
     stage_root = f"{bronze_root.rstrip('/')}/_landing-{uuid.uuid4().hex[:12]}"
     by_table: dict[str, list[dict]] = {}
     for entry in manifest:
-        table = holdings.get(entry["file_name"])
+        table = held_by.get(entry["file_name"])
         if table is None:
             errors[entry["file_name"]] = (
                 f"source file {entry['file_name']} not found in the publisher tables "
