@@ -14,7 +14,7 @@ from .operators.quality import valid_trips
 from .plans import questions as q
 from .plans import anomalies, scenarios, streams, zone_graph
 from .plans.deploy import loaded_deployment, new_deployment, run_load_all
-from .plans import monthly, replace
+from .plans import audit, daily_totals, monthly, publications, replace
 from .plans.load import dedup_trip_batch as _dedup_batch, load_gold as _load_gold, load_silver as _load_silver
 from .scope import DEFAULT_SCOPE, Scope
 from .sources.bronze import scan_bronze
@@ -120,6 +120,9 @@ reload_restated_month = scenarios.reload_restated_month
 rerun_unchanged_load = scenarios.rerun_unchanged_load
 recover_interrupted_update = scenarios.recover_interrupted_update
 restart_interrupted_load = scenarios.restart_interrupted_load
+load_new_publications = publications.load_new_publications
+refresh_daily_totals = daily_totals.refresh_daily_totals
+silver_load_audit = audit.silver_load_audit
 load_month_by_month = monthly.load_month_by_month
 replace_restated_month = replace.replace_restated_month
 load_next_month = scenarios.load_next_month

@@ -230,6 +230,7 @@ def load_all(
     null_safe_keys: bool = True,
     commit_groups: int = 1,
     on_commit=None,
+    before_gold_write=None,
 ) -> LoadAllOutcome:
     """Create tables, land files, load silver, load gold, in that order.
 
@@ -248,5 +249,7 @@ def load_all(
         spark, layers, scope, bronze_root, run_ts=run_ts, null_safe_keys=null_safe_keys,
         commit_groups=commit_groups, on_commit=on_commit,
     )
-    gold = load_gold(spark, layers, scope, null_safe_keys=null_safe_keys, commit_groups=commit_groups)
+    gold = load_gold(
+        spark, layers, scope, null_safe_keys=null_safe_keys, commit_groups=commit_groups, before_write=before_gold_write
+    )
     return LoadAllOutcome(report, silver, gold)

@@ -62,15 +62,17 @@ def create_table(
     location: str,
     comments: dict | None = None,
     table_comment: str | None = None,
+    types: dict[str, str] | None = None,
 ) -> None:
-    """Create a partitioned Parquet table if it does not exist.
+    """Create a partitioned Parquet table if it does not exist. ``types`` has
+    the column types of tables other than silver and gold.
 
     If the location already holds data from an earlier session, its
     partitions are registered so the table does not look empty.
     """
     comments = comments or {}
     cols = ", ".join(
-        f"{c} {spec.column_type(c).simpleString()}" + (f" COMMENT {_quote(comments[c])}" if c in comments else "")
+        f"{c} {types[c] if types else spec.column_type(c).simpleString()}" + (f" COMMENT {_quote(comments[c])}" if c in comments else "")
         for c in columns
     )
     ddl = (
