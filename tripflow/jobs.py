@@ -14,11 +14,11 @@ from .operators.quality import valid_trips
 from .plans import questions as q
 from .plans import anomalies, scenarios, streams, zone_graph
 from .plans.deploy import loaded_deployment, new_deployment, run_load_all
-from .plans import audit, daily_totals, monthly, publications, replace
+from .plans import audit, daily_totals, dictionary, monthly, occupancy, publications, refunds, replace
 from .plans.load import dedup_trip_batch as _dedup_batch, load_gold as _load_gold, load_silver as _load_silver
 from .scope import DEFAULT_SCOPE, Scope
 from .sources.bronze import scan_bronze
-from .sources.catalog import create_layer_tables, describe_tables
+from .sources.catalog import create_layer_tables
 from .sources.landing import PublisherTables, land_trip_files as _land, verify_landing as _verify
 from .sources.schema import schema_drift_report as _drift
 
@@ -101,9 +101,9 @@ def load_all(spark: SparkSession, root: str) -> DataFrame:
     return d.gold(spark)
 
 
-def layer_table_catalog(spark: SparkSession, root: str) -> DataFrame:
-    d = loaded_deployment(spark, root)
-    return describe_tables(spark, [d.layers.silver, d.layers.gold])
+def layer_data_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    """Every column of the loaded silver and gold tables, described and profiled."""
+    return dictionary.layer_data_dictionary(spark, loaded_deployment(spark, root).layers)
 
 
 def ad_hoc_layer_sql(spark: SparkSession, root: str, statement: str | None = None) -> DataFrame:
@@ -130,6 +130,14 @@ diff_restated_file = scenarios.diff_restated_file
 accept_new_source_columns = scenarios.accept_new_source_columns
 
 
+def peak_trips_in_progress(spark: SparkSession, root: str) -> DataFrame:
+    return occupancy.peak_trips_in_progress(_gold(spark, root))
+
+
+def net_revenue_after_refunds(spark: SparkSession, root: str) -> DataFrame:
+    return refunds.net_revenue_after_refunds(_valid(spark, root))
+
+
 # --- Questions on gold ------------------------------------------------------------
 
 

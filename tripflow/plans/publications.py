@@ -47,7 +47,7 @@ def load_published(spark: SparkSession, deployment: Deployment, catalogue: DataF
     earlier = read_handled(spark, deployment).collect()
     seen = {row.file_id for row in earlier}
     run = max((row.run for row in earlier), default=0) + 1
-    due = [row for row in catalogue.where(F.col("published_at") < F.lit(before)).collect() if row.file_id not in seen]
+    due = [row for row in catalogue.where(F.col("published_at") < F.lit(str(before)).cast("timestamp_ntz")).collect() if row.file_id not in seen]
 
     sources = {revision: PublisherTables(deployment.source.root, dict(tables)) for revision, tables in REVISION_TABLES.items()}
     supported = [row for row in due if row.fleet in spec.FLEET_TIMESTAMPS]
