@@ -136,7 +136,19 @@ def test_every_licence_rule_finds_its_own_text(spark):
             expected.add((len(texts), licence, " ".join(rule)))
             texts.append("\n".join(wordings))
     found = licences.licences(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
-    assert expected <= {tuple(r) for r in found}
+    assert {tuple(r) for r in found} == expected
+
+
+def test_bsd_texts_state_one_licence(spark):
+    clauses = ["Copyright (c) 2020, Example. All rights reserved."]
+    clauses += [licences.SENTENCES[name][0] for name in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")]
+    named = clauses[4].replace("the copyright holder", "Example, Inc.")
+    plain = clauses[4].replace("the copyright holder", "the Example Project")
+    texts = ["\n".join(clauses), "\n".join([*clauses[:4], named]), "\n".join(clauses[:4]), clauses[0], " ".join([*clauses[:4], plain])]
+    found = licences.licences(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == [
+        (0, "BSD-3-Clause"), (1, "BSD-3-Clause"), (2, "BSD-2-Clause"), (3, "all-rights-reserved"), (4, "BSD-3-Clause"),
+    ]
 
 
 def test_usual_notices_state_their_licences(spark):
@@ -234,10 +246,12 @@ def test_revisits_take_the_latest_earlier_response(spark):
         (6, "http://example.com/b", at(4), 304, {}),
         (7, None, at(4), 304, None),
         (8, "http://example.com/a?x=1&y=2", None, 304, None),
+        (9, "", at(2), 200, {}),
+        (10, "", at(4), 304, {}),
     ]
     captures = spark.createDataFrame(rows, "record_id long, url string, captured_at timestamp, status int, headers map<string,string>")
     found = {r.record_id: (r.refers_to, r.outcome) for r in revisits.resolve_revisits(captures).collect()}
-    assert found == {2: (1, "resolved"), 4: (3, "changed"), 5: (1, "resolved"), 6: (None, "missing"), 7: (None, "missing"), 8: (None, "missing")}
+    assert found == {2: (1, "resolved"), 4: (3, "changed"), 5: (1, "resolved"), 6: (None, "missing"), 7: (None, "missing"), 8: (None, "missing"), 10: (None, "missing")}
     headers = {r.record_id: r.headers for r in revisits.resolve_revisits(captures).collect()}
     assert headers[2] == {"etag": "1", "date": "new", "content-type": "html"}
 

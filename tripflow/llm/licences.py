@@ -76,8 +76,33 @@ SENTENCE_END = STOP + r"|\n\s*\n"
 LINE_OR_SENTENCE_END = STOP + r"|\s*\n\s*"
 
 
+# The BSD clause on names may name any holder, also one such as "Example Inc.",
+# whose full stop ends a sentence.
+NAMES = r"^(neither the names? of .* )?nor the names of (its|their|any) contributors"
+ANY_HOLDER = "neither the name of the copyright holder nor the names of its contributors"
+
+
 def normalised(sentence: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    words = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+    return F.when(F.startswith(words, F.lit("neither the name")) | F.startswith(words, F.lit("nor the names of")), F.regexp_replace(words, NAMES, ANY_HOLDER)).otherwise(words)
+
+
+def stated(sequence: Column) -> Column:
+    """The rules that a sequence of sentence identifiers fulfils. Longer rules
+    come first and use up their sentences, so a text with all clauses of one
+    licence does not state the licence of its first clauses, too. Reserved
+    rights before a grant state nothing of their own."""
+    longest_first = sorted(RULES, key=lambda rule: -len(rule[1]))
+    rules = F.array(*(F.struct(F.lit(licence).alias("licence"), F.lit(" ".join(rule)).alias("sentences")) for licence, rule in longest_first))
+
+    def apply(state: Column, rule: Column) -> Column:
+        wanted = F.concat(F.lit(" "), rule["sentences"], F.lit(" "))
+        found = F.when(F.contains(state["left"], wanted), F.array_append(state["found"], rule)).otherwise(state["found"])
+        return F.struct(F.replace(state["left"], wanted, F.lit(" | ")).alias("left"), found.alias("found"))
+
+    nothing = F.array().cast("array<struct<licence:string,sentences:string>>")
+    start = F.struct(F.regexp_replace(sequence, r" reserved(?= (?!reserved )\S)", "").alias("left"), nothing.alias("found"))
+    return F.aggregate(rules, start, apply, lambda state: state["found"])
 
 
 def licences(documents: DataFrame) -> DataFrame:
@@ -86,7 +111,7 @@ def licences(documents: DataFrame) -> DataFrame:
 
     Each normalised sentence is looked up among the known ones; a licence
     is stated where the recognised sentences of a text, in order, hold all
-    those of a rule next to one another. Texts are read twice, with line
+    those of a rule next to one another (``stated``). Texts are read twice, with line
     ends as spaces (wrapped licence texts) and as sentence ends (a notice
     below a line without a full stop). Missing and empty texts state none;
     repeated rows give one row for each licence.
@@ -104,6 +129,4 @@ def licences(documents: DataFrame) -> DataFrame:
     )
     in_order = F.sort_array(F.collect_set(F.struct("position", "identifier")))
     sequences = found.groupBy("doc_id", "reading").agg(F.concat(F.lit(" "), F.array_join(in_order["identifier"], " "), F.lit(" ")).alias("sequence"))
-    rules = F.array(*(F.struct(F.lit(licence).alias("licence"), F.lit(" ".join(rule)).alias("sentences")) for licence, rule in RULES))
-    stated = F.filter(rules, lambda rule: F.contains(F.col("sequence"), F.concat(F.lit(" "), rule["sentences"], F.lit(" "))))
-    return sequences.select("doc_id", F.inline(stated)).distinct()
+    return sequences.select("doc_id", F.inline(stated(F.col("sequence")))).distinct()

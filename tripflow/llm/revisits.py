@@ -31,7 +31,7 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     canonical URL; of several at one time, that with the greatest record_id.
     The outcome is "resolved"; "changed" where a validator (etag, or else
     last-modified) that both have differs; or "missing" where there is no
-    such response, or no URL or time to look it up by. Resolved captures have
+    such response, or no URL (missing or empty) or time to look it up by. Resolved captures have
     the response's headers, updated by the permitted ones of their own; the
     others keep theirs.
 
@@ -59,7 +59,7 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
         .withColumn("_today", F.last("_full", ignorenulls=True).over(so_far))
         .where("status = 304")
         .join(carried, ["_key", "_slice"], "left")
-        .withColumn("_found", F.when(F.col("url").isNotNull() & F.col("captured_at").isNotNull(), F.coalesce("_today", "_carried")))
+        .withColumn("_found", F.when((F.col("_key") != "") & F.col("captured_at").isNotNull(), F.coalesce("_today", "_carried")))
     )
     mine, stored = F.col("headers"), F.col("_found.headers")
     same = F.coalesce(mine["etag"] == stored["etag"], mine["last-modified"] == stored["last-modified"], F.lit(True))
