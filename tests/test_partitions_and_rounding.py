@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from decimal import Decimal
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import functions as F
 
 from tripflow import jobs, spec
 from tripflow.functions.columns import percent_change_half_up
-from tripflow.sources.catalog import partition_filter
+from tripflow.plans.deploy import loaded_deployment, new_deployment
+from tripflow.plans.streams import upsert_gold_changes
+from tripflow.scope import Scope
+from tripflow.sources.bronze import scan_bronze
+from tripflow.sources.catalog import create_layer_tables, partition_filter
 
 
 def test_partition_filter_takes_no_other_combination(spark):
@@ -33,7 +40,27 @@ def test_upsert_returns_each_silver_key_once(spark, data_dir):
 
 
 def test_revenue_windows_lose_no_month(spark, data_dir):
-    windows = jobs.stream_watermarked_revenue(spark, f"{data_dir}/sf0.001")
+    windows = jobs.stream_watermarked_revenue(spark, f"{data_dir}/sf0.001").where(F.year("window_start") == 2023)
     closed = {r.month: r.trips for r in windows.groupBy(F.month("window_start").alias("month")).agg(F.sum("trips").alias("trips")).collect()}
     assert set(closed) == {1, 2, 3, 4, 5}
-    assert min(closed.values()) * 2 > max(closed.values())
+    # The first three files of each fleet came together, so none of their trips was late.
+    d = loaded_deployment(spark, f"{data_dir}/sf0.001")
+    arrived = scan_bronze(spark, d.bronze_root, Scope(2023, (1, 2, 3))).where("pickup_year = 2023")
+    file_month = F.regexp_extract("source_file", r"-(\d{2})\.parquet$", 1).cast("int")
+    counted = arrived.where(F.col("pickup_month") <= file_month).groupBy("pickup_month").count()
+    expected = {r.pickup_month: r["count"] for r in counted.collect()}
+    assert (closed[1], closed[2]) == (expected[1], expected[2])
+
+
+def test_streamed_gold_takes_no_older_version_of_a_trip(spark, data_dir):
+    loaded = loaded_deployment(spark, f"{data_dir}/sf0.001")
+    d = new_deployment(spark, f"{data_dir}/sf0.001", "stream-versions")
+    create_layer_tables(spark, d.layers)
+    d.layers = replace(d.layers, silver=loaded.layers.silver)
+    trip = loaded.gold(spark).where("passenger_count is not null").limit(1)
+    key = [loaded.silver(spark)[c].eqNullSafe(trip[c]) for c in spec.GOLD_KEY]
+    current = loaded.silver(spark).join(trip.select(*spec.GOLD_KEY), reduce(and_, key), "left_semi")
+    older = current.withColumn("passenger_count", F.lit(99.0))
+    current.unionByName(older).write.parquet(f"{d.root}/changes")
+    upsert_gold_changes(spark, d, f"{d.root}/changes", f"{d.root}/checkpoint")
+    assert d.gold(spark).collect() == trip.collect()
