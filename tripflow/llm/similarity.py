@@ -124,10 +124,12 @@ def full_sets(documents: DataFrame) -> DataFrame:
 
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets overlap enough."""
+    pairs = small_side(stored(pairs.select("a", "b"), "pairs-to-check"))
+    sets = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), "doc_id", "left_semi")
     a = sets.select(F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("shingles").alias("of_a"))
     b = sets.select(F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("shingles").alias("of_b"))
     overlap = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.select("a", "b").join(a, "a").join(b, "b").where(overlap >= least_overlap(F.col("n_a"), F.col("n_b"))).select("a", "b")
+    return pairs.join(a, "a").join(b, "b").where(overlap >= least_overlap(F.col("n_a"), F.col("n_b"))).select("a", "b")
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -172,7 +174,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     columns = stored(with_enough_columns(shared), "shingle-columns")
 
     candidates = stored(columns.select("doc_id").distinct(), "candidates")
-    sets = stored(full_sets(documents.join(candidates, "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "candidate-sets")
+    sets = stored(full_sets(documents.join(small_side(candidates), "doc_id", "left_semi")), "candidate-sets")
     nodes = candidates.select(F.col("doc_id").alias("node"))
     apart = nodes.withColumn("component", F.col("node"))
     links = stored(linked(partner_pairs(columns_across(columns, apart)), sets), "partner-links")
@@ -266,8 +268,9 @@ def product_links(columns: DataFrame, sets: DataFrame) -> DataFrame:
     parts = F.ceil(F.greatest(F.count(F.lit(1)) / DOCUMENTS_A_PART, F.sum("n") / SHINGLES_A_PART))
     blocks = entries.groupBy("block").agg(parts.alias("parts"), F.min("component").alias("first"), F.max("component").alias("last"))
     blocks = small_side(stored(blocks.where("first != last").select("block", "parts"), "blocks"))
+    placed = entries.join(blocks, "block").select("block", "doc_id", "n", "component", "parts")
     dealt = (
-        entries.join(blocks, "block")
+        small_side(stored(placed, "block-places"))
         .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
         .join(sets.select("doc_id", "shingles"), "doc_id")
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
