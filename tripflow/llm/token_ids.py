@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tripflow.llm.frames import small_side, stored
 from tripflow.llm.tokens import PARTS, byte_letters
 
 BLOCK = 4096
@@ -151,4 +152,4 @@ def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
                 })
 
     unpacked = pages.mapInPandas(documents, "part int, page int, doc_id long, inside long, n_tokens long, ids binary")
-    return unpacked.join(F.broadcast(starts), ["part", "page"]).select("doc_id", (F.col("start") + F.col("inside")).alias("start"), "n_tokens", "ids")
+    return unpacked.join(small_side(stored(starts, "page-starts")), ["part", "page"]).select("doc_id", (F.col("start") + F.col("inside")).alias("start"), "n_tokens", "ids")
