@@ -115,6 +115,42 @@ def test_decontamination_finds_substituted_passages(spark):
     assert sorted(r.doc_id for r in decontamination.decontaminated(docs, benchmark).collect()) == [3, 4, 5]
 
 
+@pytest.mark.parametrize("length", [9, 12, 16])
+def test_substituted_passages_are_found_wherever_the_substitutions_stand(spark, length):
+    words = [f"w{i}" for i in range(length)]
+    placements = list(itertools.combinations(range(length), length // 4))
+    texts = [" ".join("other" if i in changed else word for i, word in enumerate(words)) for changed in placements]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.contaminated(docs, spark.createDataFrame([(1, " ".join(words))], "item_id long, text string"))
+    assert found.count() >= 0.94 * len(placements)
+
+
+def test_short_items_count_only_whole(spark):
+    items = [(1, "one two three four five six"), (2, "red green blue grey pink white black brown"), (3, "it is so")]
+    texts = [
+        (1, "zero one two three four five six seven"),
+        (2, "one two three four five seven"),
+        (3, "red green blue grey pink white black brown"),
+        (4, "red green blue grey pink white black orange"),
+        (5, "it is so"),
+    ]
+    found = decontamination.contaminated(
+        spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 1), (3, 2)]
+
+
+def test_schedule_is_dealt_to_several_tasks(spark, monkeypatch):
+    """However many tasks make it, it is a permutation of the slots."""
+    targets = spark.createDataFrame([(0, 500.0), (1, 300.0), (2, 200.0)], "source_no int, target double")
+    expected = sorted(map(tuple, mixing.schedule(targets, 1).collect()))
+    monkeypatch.setattr(mixing, "CHUNK", 16)
+    monkeypatch.setattr(mixing, "TASK_SLOTS", 64)
+    dealt = mixing.schedule(targets, 1)
+    assert sorted(map(tuple, dealt.collect())) == expected
+    assert len({r.slot for r in dealt.collect()}) == 1000
+
+
 def test_licences_by_sentences(spark):
     grant, condition = licences.SENTENCES["mit-grant"][0], licences.SENTENCES["mit-condition"][0]
     rows = [

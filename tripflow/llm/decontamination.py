@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tripflow.llm.frames import small_side, stored
 
 # 1: the token counts, 0: it may differ.
-MASKS = ("110100110001", "111001011")
+MASKS = ("110010011", "1100111", "111101")
 MISMATCH = 2
 LONG_OVERLAP = 13
 ITEM_SHARE = 0.75
+SHORT_ITEM = 9
 
 
 def tokens(text: str) -> Column:
@@ -53,14 +54,15 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, masks: tuple[str, .
     a seed survives substitutions at the ignored ones. Where a document and
     an item share a seed, their tokens are aligned there and compared. A
     pair counts if ``ITEM_SHARE`` of the item's tokens match in place, or if
-    some stretch scores ``LONG_OVERLAP`` (``longest_overlap``). Items
-    shorter than every mask cannot be told from chance and match nothing;
-    missing and empty texts match nothing. Of repeated rows, the best counts.
-
-    Short items with many substitutions can be missed, as no seed survives
-    some placements of them. With ``MASKS``, that is 18 % of the placements of
-    4 substitutions in 16 tokens and 7 % of 5 in 20, but 15 % of 2 in 12 and
-    67 % of 1 in 9. From 14 tokens on, up to 2 are always found.
+    some stretch scores ``LONG_OVERLAP`` (``longest_overlap``). Items of fewer
+    than ``SHORT_ITEM`` tokens count only if all their tokens match. Items
+    shorter than every mask are phrases that any text may hold; they match
+    nothing, as do missing and empty texts. Of repeated rows, the best counts.
+
+    A match is missed where its substitutions leave no seed. Of all placements
+    of as many substitutions as ``ITEM_SHARE`` allows, ``MASKS`` miss at most
+    6 %: 5.6 % in 9 tokens, 3.6 % in 12, 0.4 % in 16. Matches without
+    substitutions are always found.
     """
     items = stored(benchmark.select("item_id", tokens("text").alias("tokens")), "benchmark-tokens")
     known = stored(seeds(items, "item_id", masks).withColumnRenamed("position", "item_position").distinct(), "benchmark-seeds")
@@ -83,12 +85,13 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, masks: tuple[str, .
         F.slice("tokens", skipped + 1, length), F.slice("doc_tokens", first + 1, length), lambda a, b: a == b
     )
     compared = aligned.select("doc_id", "item_id", first.alias("first_token"), same.alias("same"), F.size("tokens").alias("item_tokens"))
+    needed = F.when(F.col("item_tokens") < SHORT_ITEM, F.col("item_tokens")).otherwise(ITEM_SHARE * F.col("item_tokens"))
     scored = compared.select(
         "doc_id",
         "item_id",
         F.struct(F.size(F.filter("same", lambda s: s)).alias("matched"), longest_overlap(F.col("same")).alias("overlap"), -F.col("first_token")).alias("found"),
         "item_tokens",
-    ).where((F.col("found.matched") >= ITEM_SHARE * F.col("item_tokens")) | (F.col("found.overlap") >= LONG_OVERLAP))
+    ).where((F.col("found.matched") >= needed) | (F.col("found.overlap") >= LONG_OVERLAP))
     best = scored.groupBy("doc_id", "item_id").agg(F.max("found").alias("found"), F.max("item_tokens").alias("item_tokens"))
     return best.select("doc_id", "item_id", (-F.col("found.col3")).alias("first_token"), "found.matched", "item_tokens", "found.overlap")
 

@@ -12,6 +12,7 @@ from tripflow.llm.frames import WORD, stored, with_running_total
 WEIGHTS = (5, 2, 1)
 BLOCK_WORDS = 128
 CHUNK = 1 << 14
+TASK_SLOTS = 1 << 20
 
 
 def word_count():
@@ -64,7 +65,8 @@ def schedule(targets: DataFrame, block_words: int) -> DataFrame:
     chunks = runs.where("low < high").select(
         "source_no", "high", F.explode(F.sequence("low", F.col("high") - 1, F.lit(CHUNK))).alias("from")
     )
-    points = chunks.repartition("source_no", "from").select(
+    # Spark would merge the few short rows of chunks into one task; a number keeps them apart.
+    points = chunks.repartition(slots // TASK_SLOTS + 1, "source_no", "from").select(
         "source_no", F.explode(F.sequence("from", F.least("high", F.col("from") + CHUNK) - 1)).alias("point")
     )
     slot = F.conv(F.reverse(F.lpad(F.bin("point"), bits, "0")), 2, 10).cast("long")
