@@ -14,7 +14,7 @@ from .operators.quality import valid_trips
 from .plans import questions as q
 from .plans import anomalies, scenarios, streams, zone_graph
 from .plans.deploy import loaded_deployment, new_deployment, run_load_all
-from .plans import audit, daily_totals, dictionary, monthly, occupancy, publications, refunds, replace
+from .plans import audit, daily_totals, dictionary, monthly, occupancy, pooling, publications, refunds, replace
 from .plans.load import dedup_trip_batch as _dedup_batch, load_gold as _load_gold, load_silver as _load_silver
 from .scope import DEFAULT_SCOPE, Scope
 from .sources.bronze import scan_bronze
@@ -138,6 +138,10 @@ def net_revenue_after_refunds(spark: SparkSession, root: str) -> DataFrame:
     return refunds.net_revenue_after_refunds(_valid(spark, root))
 
 
+def pooled_ride_savings(spark: SparkSession, root: str) -> DataFrame:
+    return pooling.pooled_ride_savings(_valid(spark, root))
+
+
 # --- Questions on gold ------------------------------------------------------------
 
 
