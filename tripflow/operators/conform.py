@@ -49,6 +49,12 @@ def extra_raw_columns(schema: T.StructType, fleet: str) -> list[str]:
     return [n for n in schema.names if n not in mapped and n not in LINEAGE_RAW_COLUMNS]
 
 
+def published_file() -> Column:
+    """Path of the landed file a row was read from, without the part that one
+    task wrote."""
+    return F.regexp_replace("_metadata.file_path", "/part-[^/]*$", "")
+
+
 def derive_period(df: DataFrame, ts: str = "pickup_datetime") -> DataFrame:
     """Add calendar ``pickup_year`` and ``pickup_month`` (NULL for a NULL time)."""
     return df.withColumns({
@@ -65,7 +71,7 @@ def conform_schema(raw: DataFrame, fleet: str, keep_extra_columns: bool = False)
     as string. Lineage comes from the file each row was read from.
     """
     columns = fleet_columns(raw.schema, fleet)
-    columns.append(F.col("_metadata.file_path").alias("source_file"))
+    columns.append(published_file().alias("source_file"))
     extra_names = extra_raw_columns(raw.schema, fleet) if keep_extra_columns else []
     for name in extra_names:
         dtype = raw.schema[name].dataType

@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 
 from ..operators.conform import conform_schema, union_batches
 from ..scope import Scope
-from .landing import bronze_file
+from .files import HadoopFiles
+from .landing import bronze_file, unfinished_marker
 
 
 def bronze_files(scope: Scope, bronze_root: str):
@@ -29,6 +30,8 @@ def bronze_files(scope: Scope, bronze_root: str):
 
 
 def file_schema(spark: SparkSession, path: str) -> T.StructType:
+    if HadoopFiles(spark).read_text(unfinished_marker(path)):
+        raise FileNotFoundError(f"bronze file {path} was not copied to its end; land it again")
     try:
         return spark.read.parquet(path).schema
     except Exception as exc:

@@ -49,19 +49,6 @@ class HadoopFiles:
         finally:
             stream.close()
 
-    def list_data_files(self, folder: str) -> list[str]:
-        """Visible files directly inside ``folder`` (no ``_`` or ``.`` prefix)."""
-        fs = self._fs(folder)
-        p = self._path(folder)
-        if not fs.exists(p):
-            return []
-        out = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if status.isFile() and not name.startswith(("_", ".")):
-                out.append(status.getPath().toString())
-        return sorted(out)
-
     def replace(self, source: str, target: str) -> None:
         """Move ``source`` to ``target``, replacing an existing ``target`` in one step."""
         jvm = self._jvm

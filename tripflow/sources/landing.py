@@ -5,19 +5,25 @@ in which every row carries the ``file_name`` of the file it was published in.
 Landing writes the rows of one file name, with their own column names and
 physical types, to ``<bronze>/<fleet>/year=YYYY/month=MM/<file name>``.
 
-The copy is one Spark job per source table: the rows of every requested file
-are shuffled so that each file is written by exactly one task, into a hidden
-staging folder next to the bronze files; each finished file then replaces its
-bronze copy with a single rename. A missing or failing file becomes an error
-row in the report; the other files still land. The report is written once per
-run, so later actions on it never copy again.
+A landed file is a Parquet dataset of that name: each task that reads a piece of
+the source writes that piece, without a shuffle, so a month of any size is copied
+by the whole cluster. Only the source files that hold the month are read.
+
+Two small files beside the dataset tell readers where it stands. ``<name>.landed``
+appears once the dataset is whole, and streams wait for it. ``_unfinished-<name>``
+has content while the dataset is written; a scan of a month whose copy died
+halfway stops and names it, and landing it again mends it.
+
+A missing or failing file becomes an error row in the report; the other files
+still land. The report is written once per run, so later actions on it never copy
+again.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass, field
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +51,7 @@ LANDING_REPORT_SCHEMA = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
-_STAGE_COLUMN = "_landing_file"
+LANDED_SUFFIX = ".landed"
 
 
 @dataclass(frozen=True)
@@ -74,6 +80,16 @@ def bronze_file(bronze_root: str, fleet: str, year: int, month: int, name: str)
     return f"{bronze_folder(bronze_root, fleet, year, month)}/{name}"
 
 
+def unfinished_marker(path: str) -> str:
+    folder, name = path.rsplit("/", 1)
+    return f"{folder}/_unfinished-{name}"
+
+
+def is_landed(files: HadoopFiles, path: str) -> bool:
+    """Whether the bronze file at ``path`` is there and whole."""
+    return files.is_file(f"{path}{LANDED_SUFFIX}") and files.exists(path) and not files.read_text(unfinished_marker(path))
+
+
 def landing_manifest(scope: Scope, bronze_root: str):
     """One entry per fleet and month: file name and bronze target."""
     scope.check_fleets()
@@ -89,8 +105,9 @@ def landing_manifest(scope: Scope, bronze_root: str):
     ]
 
 
-def holdings(spark: SparkSession, source: PublisherTables, manifest) -> dict:
-    """Which source table holds each wanted file, from one distinct scan."""
+def holdings(spark: SparkSession, source: PublisherTables, manifest) -> dict[str, tuple[str, list[str]]]:
+    """The source table of each wanted file and the data files that hold its
+    rows, from one scan of the file names."""
     wanted_by_table: dict[str, list[str]] = {}
     for entry in manifest:
         for table in source.tables.get(entry["fleet"], ()):
@@ -100,14 +117,25 @@ def holdings(spark: SparkSession, source: PublisherTables, manifest) -> dict:
     frames = [
         source.read(spark, table)
         .where(F.col("file_name").isin(names))
-        .select(F.lit(table).alias("table"), F.col("file_name"))
+        .select(F.lit(table).alias("table"), "file_name", F.col("_metadata.file_path").alias("path"))
         for table, names in wanted_by_table.items()
     ]
-    found = reduce(DataFrame.unionByName, frames).distinct().collect()
-    table_of: dict[str, str] = {}
-    for row in found:
-        table_of.setdefault(row["file_name"], row["table"])
-    return table_of
+    found: dict[str, tuple[str, list[str]]] = {}
+    for row in reduce(DataFrame.unionByName, frames).distinct().orderBy("table", "path").collect():
+        table, paths = found.setdefault(row["file_name"], (row["table"], []))
+        if table == row["table"]:
+            paths.append(unquote(row["path"]))
+    return found
+
+
+def copy_file(spark: SparkSession, source: PublisherTables, table: str, paths: list[str], name: str, target: str) -> None:
+    """Write the rows of one publisher file to ``target``, in place of an earlier copy."""
+    files = HadoopFiles(spark)
+    files.write_text(unfinished_marker(target), name)
+    rows = spark.read.schema(source.read(spark, table).schema).parquet(*paths).where(F.col("file_name") == name)
+    rows.write.mode("overwrite").parquet(target)
+    files.write_text(unfinished_marker(target), "")
+    files.write_text(f"{target}{LANDED_SUFFIX}", table)
 
 
 def land_trip_files(
@@ -134,64 +162,20 @@ def land_files(
 ) -> DataFrame:
     """Land the files of ``manifest``, whose entries are like those of
     ``landing_manifest``, and return the per-file report."""
-    files = HadoopFiles(spark)
     held_by = holdings(spark, source, manifest)
-    errors: dict[str, str] = {}
-
-    stage_root = f"{bronze_root.rstrip('/')}/_landing-{uuid.uuid4().hex[:12]}"
-    by_table: dict[str, list[dict]] = {}
+    rows = []
     for entry in manifest:
-        table = held_by.get(entry["file_name"])
-        if table is None:
-            errors[entry["file_name"]] = (
-                f"source file {entry['file_name']} not found in the publisher tables "
-                f"{', '.join(source.tables.get(entry['fleet'], ())) or '(none)'}"
-            )
+        name, target, error = entry["file_name"], entry["target_path"], None
+        if name not in held_by:
+            tables = ", ".join(source.tables.get(entry["fleet"], ())) or "(none)"
+            error = f"source file {name} not found in the publisher tables {tables}"
         else:
-            by_table.setdefault(table, []).append(entry)
-
-    try:
-        for table, entries in by_table.items():
-            names = [e["file_name"] for e in entries]
-            stage = f"{stage_root}/{table}"
             try:
-                (
-                    source.read(spark, table)
-                    .where(F.col("file_name").isin(names))
-                    .withColumn(_STAGE_COLUMN, F.col("file_name"))
-                    .repartition(_STAGE_COLUMN)
-                    .write.partitionBy(_STAGE_COLUMN)
-                    .mode("errorifexists")
-                    .parquet(stage)
-                )
-            except Exception as exc:  # one failing table must not stop the others
-                for name in names:
-                    errors[name] = f"copying {name} failed: {exc}".splitlines()[0]
-                continue
-            for entry in entries:
-                name = entry["file_name"]
-                parts = files.list_data_files(f"{stage}/{_STAGE_COLUMN}={name}")
-                if len(parts) != 1:
-                    errors[name] = f"copying {name} produced {len(parts)} files instead of one"
-                    continue
-                try:
-                    files.replace(parts[0], entry["target_path"])
-                except Exception as exc:
-                    errors[name] = f"moving {name} into bronze failed: {exc}".splitlines()[0]
-    finally:
-        files.remove_own_folder(stage_root)
-
-    rows = []
-    for entry in manifest:
-        name = entry["file_name"]
-        landed = name not in errors and files.is_file(entry["target_path"])
-        if not landed and name not in errors:
-            errors[name] = f"{name} is missing from bronze after landing"
-        rows.append((
-            entry["fleet"], entry["data_year"], entry["data_month"], name,
-            entry["target_path"], "ok" if landed else "error",
-            None if landed else errors[name],
-        ))
+                copy_file(spark, source, *held_by[name], name, target)
+            except Exception as exc:  # one failing file must not stop the others
+                error = f"copying {name} failed: {exc}".splitlines()[0]
+        status = "error" if error else "ok"
+        rows.append((entry["fleet"], entry["data_year"], entry["data_month"], name, target, status, error))
     report_path = report_path or f"{new_run_folder(spark, 'landing')}/report"
     spark.createDataFrame(rows, LANDING_REPORT_SCHEMA).coalesce(1).write.parquet(report_path)
     return spark.read.schema(LANDING_REPORT_SCHEMA).parquet(report_path)
@@ -202,51 +186,27 @@ def failed_files(report: DataFrame) -> list[str]:
     return sorted(r["file_name"] for r in report.where(F.col("status") != "ok").select("file_name").collect())
 
 
-def bronze_listing(spark: SparkSession, bronze_root: str) -> DataFrame:
-    """Every Parquet file below ``bronze_root``: path and file name.
-
-    Listed with the binaryFile source without reading file contents, so the
-    listing runs on the cluster for any number of files.
-    """
-    files = HadoopFiles(spark)
-    schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("file_name", T.StringType())])
-    if not files.exists(bronze_root):
-        return spark.createDataFrame([], schema)
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.parquet")
-        .load(bronze_root)
-        .select(F.col("path"), F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"))
-    )
-
-
 def verify_landing(spark: SparkSession, scope: Scope, catalogue: DataFrame, bronze_root: str) -> DataFrame:
     """Expected files of ``scope`` against the publisher catalogue and bronze.
 
     One row per expected file: whether the catalogue lists it, its latest
     listed revision, and whether bronze holds it at its layout path.
     """
-    manifest = landing_manifest(scope, bronze_root)
+    files = HadoopFiles(spark)
     expected = spark.createDataFrame(
-        [(e["fleet"], e["data_month"], e["file_name"], e["target_path"]) for e in manifest],
-        "fleet string, data_month int, file_name string, target_path string",
+        [
+            (e["fleet"], e["data_month"], e["file_name"], is_landed(files, e["target_path"]))
+            for e in landing_manifest(scope, bronze_root)
+        ],
+        "fleet string, data_month int, file_name string, landed boolean",
     )
     listed = (
         catalogue.where(F.col("fleet").isin(list(scope.fleets)))
         .groupBy("file_name")
         .agg(F.max("revision").cast("int").alias("latest_revision"))
     )
-    landed = bronze_listing(spark, bronze_root).select(
-        F.regexp_replace(F.col("path"), "^file:(//)?", "").alias("landed_path")
-    )
-    return (
-        expected.join(listed, "file_name", "left")
-        .join(landed, F.regexp_replace(F.col("target_path"), "^file:(//)?", "") == F.col("landed_path"), "left")
-        .select(
-            "fleet", "data_month", "file_name",
-            F.col("latest_revision").isNotNull().alias("listed"),
-            "latest_revision",
-            F.col("landed_path").isNotNull().alias("landed"),
-        )
+    return expected.join(listed, "file_name", "left").select(
+        "fleet", "data_month", "file_name",
+        F.col("latest_revision").isNotNull().alias("listed"),
+        "latest_revision", "landed",
     )
