@@ -14,7 +14,7 @@ from .operators.quality import valid_trips
 from .plans import questions as q
 from .plans import anomalies, scenarios, streams, zone_graph
 from .plans.deploy import loaded_deployment, new_deployment, run_load_all
-from .plans import audit, daily_totals, dictionary, monthly, occupancy, pooling, publications, refunds, replace, trip_ids
+from .plans import audit, daily_totals, dictionary, history, monthly, occupancy, pooling, publications, refunds, replace, trip_ids
 from .plans.load import dedup_trip_batch as _dedup_batch, load_gold as _load_gold, load_silver as _load_silver
 from .scope import DEFAULT_SCOPE, Scope
 from .sources.bronze import scan_bronze
@@ -125,6 +125,7 @@ refresh_daily_totals = daily_totals.refresh_daily_totals
 silver_load_audit = audit.silver_load_audit
 load_month_by_month = monthly.load_month_by_month
 assign_trip_ids = trip_ids.assign_trip_ids
+trip_version_history = history.trip_version_history
 replace_restated_month = replace.replace_restated_month
 load_next_month = scenarios.load_next_month
 diff_restated_file = scenarios.diff_restated_file
