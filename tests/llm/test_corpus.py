@@ -151,6 +151,14 @@ def test_schedule_is_dealt_to_several_tasks(spark, monkeypatch):
     assert len({r.slot for r in dealt.collect()}) == 1000
 
 
+def test_mix_does_not_broadcast_its_schedule(documents, capsys):
+    """It has a row for every block of words, so it grows with the texts."""
+    mixing.mix(documents)[1].explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join [" in line and "block#" in line]
+    assert joins
+    assert all("SortMergeJoin" in line for line in joins)
+
+
 def test_licences_by_sentences(spark):
     grant, condition = licences.SENTENCES["mit-grant"][0], licences.SENTENCES["mit-condition"][0]
     rows = [

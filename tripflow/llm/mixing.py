@@ -103,7 +103,8 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float =
     first, last = F.floor(F.col("low") / block_words), F.floor((F.col("low") + F.col("size") - 1) / block_words)
     pieces = spans.select("source_no", "start", "low", "size", F.explode(F.sequence(first, last)).alias("block"))
     words = F.least(F.col("low") + F.col("size"), (F.col("block") + 1) * block_words) - F.greatest("low", F.col("block") * block_words)
-    plan = pieces.withColumn("words", words).join(schedule(targets, block_words), ["source_no", "block"])
+    # The schedule comes from a few targets, so Spark expects few slots and would broadcast them all.
+    plan = pieces.withColumn("words", words).join(schedule(targets, block_words).hint("merge"), ["source_no", "block"])
     return placed, plan.select("source_no", "start", "slot", "words")
 
 
