@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import tracemalloc
 from datetime import datetime
 
 import numpy as np
@@ -279,6 +280,21 @@ def test_swapped_groups_keep_neutral_mentions_clean():
     assert fair(None) == fair("")
 
 
+def test_choosing_features_takes_little_memory():
+    """A few times the examples' own bytes, and the features that tell the labels apart."""
+    rng = np.random.default_rng(4)
+    examples = [
+        toxicity.Example(np.append(rng.integers(10, 20_000, 1000, dtype=np.uint32), np.uint32(i % 3 == 0)), np.array([], np.uint32), int(i % 3 == 0))
+        for i in range(1000)
+    ]
+    tracemalloc.start()
+    chosen = toxicity.informative(examples, 2)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert chosen.tolist() == [0, 1]
+    assert most < 8 * sum(e.features.nbytes for e in examples)
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     at = lambda day, hour=0: datetime(2024, 1, day, hour)
     rows = [

@@ -60,16 +60,21 @@ class Example:
     toxic: int
 
 
+def occurrences(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in ``rows`` and how often each occurs."""
+    return np.unique(np.concatenate([np.array([], dtype=np.uint32), *rows]), return_counts=True)
+
+
 def informative(examples: list[Example], most: int) -> np.ndarray:
     """The features whose presence tells most about the label (log-likelihood
     ratio), among those in at least ``LEAST_DOCUMENTS`` examples."""
     if not examples:
         return np.array([], dtype=np.uint32)
-    every = np.concatenate([e.features for e in examples])
-    labels = np.repeat([e.toxic for e in examples], [len(e.features) for e in examples])
-    features, places = np.unique(every, return_inverse=True)
-    toxic = np.bincount(places, weights=labels, minlength=len(features))
-    clean = np.bincount(places, minlength=len(features)) - toxic
+    found, counts = zip(*(occurrences([e.features for e in examples if e.toxic == label]) for label in (1, 0)))
+    features = np.union1d(*found)
+    toxic, clean = np.zeros(len(features)), np.zeros(len(features))
+    for total, own, count in zip((toxic, clean), found, counts, strict=True):
+        total[np.searchsorted(features, own)] = count
     n_toxic = max(1, sum(e.toxic for e in examples))
     n_clean = max(1, len(examples) - n_toxic)
     # Of a feature's texts, the toxic ones against what the base rate expects.
