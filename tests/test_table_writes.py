@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripflow import spec
 from tripflow.operators.upsert import MergeRules
+from tripflow.plans import load
 from tripflow.plans.deploy import new_deployment, run_load_all
 from tripflow.plans.load import load_gold, load_silver, merge_into_table
 from tripflow.plans.scenarios import land_restated_month
@@ -37,6 +38,15 @@ def content(spark, layers):
     return sorted((tuple(r) for r in spark.table(layers.silver).select(*RULES.columns).collect()), key=str)
 
 
+def test_rows_for_an_empty_table_are_stored_once(spark, tmp_path, layers, monkeypatch):
+    """They match nothing, so they need neither a staged copy nor a join."""
+    spark.sql(f"CREATE TABLE {layers.gold} ({COLUMNS}) USING parquet PARTITIONED BY (year, fleet) LOCATION '{tmp_path}/empty'")
+    monkeypatch.setattr(load, "stage", None)
+    outcome = merge_into_table(spark, layers, layers.gold, spark.createDataFrame(ROWS, COLUMNS), RULES)
+    assert outcome.counts == {row[2:]: {"inserted": 1} for row in ROWS}
+    assert sorted((tuple(r) for r in spark.table(layers.gold).select(*RULES.columns).collect()), key=str) == sorted(ROWS, key=str)
+
+
 def test_only_changed_partitions_are_rewritten(spark, layers):
     before = {r.file_path for r in partition_files(spark, layers.silver, RULES.partition_columns).collect()}
     assert write(spark, layers, ROWS[:3]).written_partitions == []
