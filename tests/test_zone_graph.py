@@ -7,6 +7,7 @@ import os
 
 import numpy as np
 
+from tripflow.plans.zone_graph import zone_edges
 from tripflow import jobs
 from tripflow.operators.graph import connected_components, edge_nodes, pagerank, weighted_edges
 
@@ -84,3 +85,12 @@ def test_zone_graph_on_trips(spark, data_dir):
     assert max(abs(ranks[u] - want[u]) / want[u] for u in want) < 1e-5
     components = {r["location_id"]: r["component_id"] for r in jobs.zone_components(spark, root).collect()}
     assert components == union_find(pairs)
+
+
+def test_edges_are_counted_once(spark, capsys):
+    """What follows reads the kept edges, not the trips."""
+    trips = spark.createDataFrame([(1, 2), (1, 2), (2, 1), (None, 1)], "pu_location_id int, do_location_id int")
+    edges = zone_edges(trips)
+    edges.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+    assert sorted(map(tuple, edges.collect())) == [(1, 2, 2), (2, 1, 1)]

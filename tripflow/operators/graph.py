@@ -34,7 +34,8 @@ def edge_nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.col(SRC).alias(NODE)).union(edges.select(F.col(DST).alias(NODE))).distinct()
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` computed once and kept in the shared checkpoint folder."""
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -65,7 +66,7 @@ def pagerank(
     Iteration stops when the largest change of a score over those rounds,
     relative to the score, falls below ``tolerance``.
     """
-    nodes = _checkpoint(nodes.select(F.col(NODE)).distinct())
+    nodes = checkpointed(nodes.select(F.col(NODE)).distinct())
     stats = nodes.agg(F.count(F.lit(1)).alias("n"), F.max(NODE).alias("top")).first()
     n = stats["n"]
     if n == 0:
@@ -77,8 +78,8 @@ def pagerank(
         F.col(NODE).alias(SRC), F.lit(sink).cast(nodes.schema[NODE].dataType).alias(DST), F.lit(1.0).alias("p")
     )
     from_sink = nodes.select(F.lit(sink).cast(nodes.schema[NODE].dataType).alias(SRC), F.col(NODE).alias(DST), F.lit(1.0 / n).alias("p"))
-    transitions = _checkpoint(moves.union(to_sink).union(from_sink))
-    all_nodes = _checkpoint(nodes.union(nodes.sparkSession.range(1).select(F.lit(sink).cast(nodes.schema[NODE].dataType).alias(NODE))))
+    transitions = checkpointed(moves.union(to_sink).union(from_sink))
+    all_nodes = checkpointed(nodes.union(nodes.sparkSession.range(1).select(F.lit(sink).cast(nodes.schema[NODE].dataType).alias(NODE))))
     is_sink = F.col(NODE) == F.lit(sink)
     teleport = (1.0 - damping) / n
 
@@ -95,7 +96,7 @@ def pagerank(
             ranks = all_nodes.join(flow, NODE, "left").select(
                 NODE, F.when(is_sink, inflow).otherwise(F.lit(teleport) + F.lit(damping) * inflow).alias("score")
             )
-        ranks = _checkpoint(ranks)
+        ranks = checkpointed(ranks)
         change = _scalar(
             ranks.alias("new").join(previous.alias("old"), NODE).where(~F.col(f"new.{NODE}").eqNullSafe(F.lit(sink))),
             F.max(F.abs(F.col("new.score") - F.col("old.score")) / F.col("new.score")),
@@ -119,14 +120,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     point every edge joins a node to its component's smallest id.
     """
     nodes = nodes.select(F.col(NODE)).distinct()
-    current = _checkpoint(
+    current = checkpointed(
         edges.where(F.col(SRC) != F.col(DST))
         .select(F.greatest(SRC, DST).alias("hi"), F.least(SRC, DST).alias("lo"))
         .distinct()
     )
     state = _summary(current)
     while True:
-        current = _checkpoint(_small_star(_large_star(current)))
+        current = checkpointed(_small_star(_large_star(current)))
         previous, state = state, _summary(current)
         if state == previous:
             break

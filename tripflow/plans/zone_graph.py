@@ -2,7 +2,8 @@
 
 Edges come from one partial aggregate over the trips, so their number is
 bounded by the number of distinct zone pairs, not by the number of trips;
-the iterative algorithms then run on that edge table alone.
+the iterative algorithms then run on that edge table alone. It is kept, since they
+use it several times and the trips should be read once.
 """
 
 from __future__ import annotations
@@ -10,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.graph import NODE, connected_components, edge_nodes, pagerank, weighted_edges
+from ..operators.graph import NODE, checkpointed, connected_components, edge_nodes, pagerank, weighted_edges
 
 
 def zone_edges(valid: DataFrame) -> DataFrame:
     """(src, dst, weight): valid trips from pickup zone to dropoff zone."""
     trips = valid.where(F.col("pu_location_id").isNotNull() & F.col("do_location_id").isNotNull())
-    return weighted_edges(trips, "pu_location_id", "do_location_id")
+    return checkpointed(weighted_edges(trips, "pu_location_id", "do_location_id"))
 
 
 def zone_flow_rank(valid: DataFrame) -> DataFrame:
