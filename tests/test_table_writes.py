@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tripflow import spec
-from tripflow.operators.upsert import MergeRules
+from tripflow.operators.upsert import MergeRules, label_merge
 from tripflow.plans import load
 from tripflow.plans.deploy import new_deployment, run_load_all
 from tripflow.plans.load import load_gold, load_silver, merge_into_table
@@ -113,3 +113,36 @@ def test_recovered_tables_equal_those_of_an_uninterrupted_reload(spark, data_dir
     assert found.count() >= len(first)
     assert plain(found).exceptAll(expected).isEmpty() and expected.exceptAll(plain(found)).isEmpty()
     assert found.where("last_ingestion is null").isEmpty()
+
+
+def test_partitions_with_the_same_rows_are_not_joined(spark, layers, monkeypatch):
+    """They take no part in the merge, yet are counted and labelled."""
+    joined = []
+
+    def label(target, batch, *rest):
+        joined.extend({row[2:] for side in (target, batch) for row in side.select(*RULES.columns).collect()})
+        return label_merge(target, batch, *rest)
+
+    monkeypatch.setattr(load, "label_merge", label)
+    changed = [(1, None, 2023, "green"), *ROWS[1:]]
+    outcome = write(spark, layers, changed, keep_labels=True)
+    assert joined == [(2023, "green")]
+    assert outcome.counts == {row[2:]: {"updated" if row[0] == 1 else "unchanged": 1} for row in ROWS}
+    assert sorted((r.id, r.action) for r in outcome.rows().collect()) == [(1, "updated"), (2, "unchanged"), (3, "unchanged"), (4, "unchanged")]
+    assert content(spark, layers) == sorted(changed, key=str)
+
+
+def test_a_value_that_moves_to_another_column_is_a_change(spark):
+    rules = MergeRules(("id",), ("a", "b"), ("a", "b"), ("id", "a", "b", "year"), ("year",))
+    marks = [load.row_marks(spark.createDataFrame([row], "id int, a int, b int, year int"), rules) for row in ((1, None, 5, 2023), (1, 5, None, 2023))]
+    assert marks[0] != marks[1]
+
+
+def test_a_first_load_shuffles_its_rows_once(spark):
+    """One task then writes few partitions, and no second shuffle gathers them."""
+    batch = load.dedup_trip_batch(spark.createDataFrame([], spec.CONFORMED_SCHEMA).unionByName(spark.range(9).select(
+        *(F.lit(None).cast(spec.column_type(c)).alias(c) for c in spec.CONFORMED_COLUMNS)
+    )))
+    plan = batch._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "rangepartitioning(pickup_year" in plan
+    assert batch.count() == 1

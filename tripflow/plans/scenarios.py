@@ -227,5 +227,5 @@ def accept_new_source_columns(spark: SparkSession, source_root: str) -> DataFram
         inserted_at=SILVER_RULES.inserted_at,
         updated_at=SILVER_RULES.updated_at,
     )
-    merge_into_table(spark, d.layers, d.layers.silver, batch, rules)
+    merge_into_table(spark, d.layers, d.layers.silver, batch, rules, in_order=True)
     return spark.table(d.layers.silver).select(*spec.SILVER_COLUMNS, *extras)

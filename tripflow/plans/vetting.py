@@ -79,7 +79,7 @@ def load_sound_files(
     verdicts = vet_files(spark, scope, bronze_root)
     sound = [(v.fleet, v.path) for v in verdicts if v.reason is None]
     if sound:
-        merge_into_table(spark, layers, layers.silver, dedup_trip_batch(scan_files(spark, sound)), SILVER_RULES, run_ts=run_ts)
+        merge_into_table(spark, layers, layers.silver, dedup_trip_batch(scan_files(spark, sound)), SILVER_RULES, run_ts=run_ts, in_order=True)
     return verdicts
 
 
