@@ -100,3 +100,10 @@ def test_flags_match_brute_force(spark):
     assert {reason for reasons in want.values() for reason in reasons} == {
         "negative_total", "charged_zero_duration", "charged_zero_distance", "impossible_speed", "fare_per_mile_outlier",
     }
+
+
+def test_trips_are_joined_with_baselines_without_a_shuffle(spark):
+    columns = "taxi_type string, pu_location_id long, do_location_id long, trip_distance double, fare_amount double"
+    trips = spark.createDataFrame([("green", 1, 2, 1.0, float(i)) for i in range(40)], columns)
+    plan = anomalies.with_baselines(trips)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 3 and "SortMergeJoin" not in plan

@@ -6,9 +6,10 @@ fleet. Where those are few, the fleet's trips from the same pickup zone stand
 in, and where those are few too, all trips of the fleet. A baseline is a
 median and a median absolute deviation from mergeable quantile sketches
 (``percentile_approx``), so a pair with a third of all trips costs no more
-memory than any other. The zone-pair table is joined back without being
-broadcast by force; the two wider ones have a row per zone or fleet at most
-and are broadcast, so that a fleet's trips stay spread over the tasks.
+memory than any other. The sketches' results are stored before they are joined
+back: Spark then knows how small they are and broadcasts them, so that neither
+the trips are shuffled nor a fleet's trips gathered in one task. Only a table of
+zone pairs too large for that is joined by shuffling both sides.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import duration_minutes
+from ..session import new_run_folder
 
 FLEET = ("taxi_type",)
 PICKUP = ("taxi_type", "pu_location_id")
@@ -40,15 +42,22 @@ def _fare_per_mile() -> F.Column:
     return F.when(F.col("trip_distance") > 0, F.col("fare_amount") / F.col("trip_distance"))
 
 
+def stored(groups: DataFrame) -> DataFrame:
+    """The rows of ``groups``, computed once and read back with their size known."""
+    path = new_run_folder(groups.sparkSession, "baselines")
+    groups.write.parquet(path)
+    return groups.sparkSession.read.schema(groups.schema).parquet(path)
+
+
 def baselines(trips: DataFrame, group: tuple[str, ...], min_trips: int) -> DataFrame:
     """Median fare per mile and its median absolute deviation, as the struct
     ``<last column of group>_base``, per group with at least ``min_trips``
     trips of positive distance."""
     rated = trips.select(*group, _fare_per_mile().alias("rate")).where(F.col("rate").isNotNull())
-    medians = rated.groupBy(*group).agg(
+    medians = stored(rated.groupBy(*group).agg(
         F.count(F.lit(1)).alias("group_trips"),
         F.percentile_approx("rate", 0.5, SKETCH_ACCURACY).alias("median_rate"),
-    ).where(F.col("group_trips") >= min_trips)
+    ).where(F.col("group_trips") >= min_trips))
     if group != PAIR:
         medians = F.broadcast(medians)
     spread = (
@@ -56,7 +65,7 @@ def baselines(trips: DataFrame, group: tuple[str, ...], min_trips: int) -> DataF
         .groupBy(*group, "median_rate")
         .agg(F.percentile_approx(F.abs(F.col("rate") - F.col("median_rate")), 0.5, SKETCH_ACCURACY).alias("mad_rate"))
     )
-    return spread.select(*group, F.struct("median_rate", "mad_rate").alias(f"{group[-1]}_base"))
+    return stored(spread.select(*group, F.struct("median_rate", "mad_rate").alias(f"{group[-1]}_base")))
 
 
 def with_baselines(trips: DataFrame) -> DataFrame:
