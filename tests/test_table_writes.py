@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -146,3 +148,25 @@ def test_a_first_load_shuffles_its_rows_once(spark):
     plan = batch._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "rangepartitioning(pickup_year" in plan
     assert batch.count() == 1
+
+
+def test_days_with_the_same_rows_are_not_joined(spark, tmp_path, layers, monkeypatch):
+    """A changed trip leaves the other days of its month out of the merge, and they are written back whole."""
+    columns = "at timestamp, value string, year int"
+    rules = MergeRules(("at",), ("value",), ("value",), ("at", "value", "year"), ("year",))
+    spark.sql(f"CREATE TABLE {layers.gold} ({columns}) USING parquet PARTITIONED BY (year) LOCATION '{tmp_path}/days'")
+    old = [(dt.datetime(2023, 3, day, hour), "a", 2023) for day in (1, 2, 3) for hour in (8, 9)] + [(None, "n", 2023)]
+    new = [*old[:2], (old[2][0], "b", 2023), *old[4:]]
+    joined = []
+
+    def label(target, batch, *rest):
+        joined.extend(row["at"].day for side in (target, batch) for row in side.collect())
+        return label_merge(target, batch, *rest)
+
+    merge_into_table(spark, layers, layers.gold, spark.createDataFrame(old, columns), rules)
+    monkeypatch.setattr(load, "label_merge", label)
+    outcome = merge_into_table(spark, layers, layers.gold, spark.createDataFrame(new, columns), rules)
+    assert joined == [2, 2, 2]
+    assert outcome.counts == {(2023,): {"updated": 1, "kept": 1, "unchanged": 5}}
+    held = [tuple(r) for r in spark.table(layers.gold).select(*rules.columns).collect()]
+    assert sorted(held, key=str) == sorted([*new, old[3]], key=str)
