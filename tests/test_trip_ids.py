@@ -31,3 +31,10 @@ def test_unchanged_trips_get_no_second_number(spark, data_dir):
     loaded = loaded_deployment(spark, os.path.join(data_dir, "odd"))
     assert trip_ids.number_new_trips(spark, loaded) > 0
     assert trip_ids.number_new_trips(spark, loaded) == 0
+
+
+def test_trips_meet_their_numbers_in_one_shuffle(spark, data_dir):
+    loaded = loaded_deployment(spark, os.path.join(data_dir, "odd"))
+    trip_ids.number_new_trips(spark, loaded)
+    plan = trip_ids.numbered_trips(spark, loaded)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan

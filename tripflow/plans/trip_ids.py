@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import spec
-from ..functions.columns import all_of
 from ..scope import DEFAULT_SCOPE
 from ..session import new_run_folder
 from ..sources.catalog import create_layer_tables, create_table, distinct_partitions, partition_filter
@@ -17,6 +16,7 @@ from .refunds import TRIP
 from .scenarios import land_restated_month
 
 COLUMNS = (*(c for c in TRIP if c not in spec.PARTITION_COLUMNS), "trip_id", *spec.PARTITION_COLUMNS)
+GROUP = tuple(c for c in COLUMNS if c != "trip_id")
 TYPES = {c: "bigint" if c == "trip_id" else spec.column_type(c).simpleString() for c in COLUMNS}
 # Spark's increasing ids hold the task above these bits and the row below.
 ROW_BITS = 33
@@ -26,6 +26,16 @@ def ids_table(deployment: Deployment) -> str:
     return f"{deployment.layers.silver}_trip_ids"
 
 
+def trips_and_ids(spark: SparkSession, deployment: Deployment) -> DataFrame:
+    """Each trip in silver with how many rows it has there, and its number if it
+    has one. Both tables are grouped at once, so their rows move a single time."""
+    silver, ids = spark.table(deployment.layers.silver), spark.table(ids_table(deployment))
+    months = distinct_partitions(silver, spec.PARTITION_COLUMNS)
+    known = ids.where(partition_filter(months, spec.PARTITION_COLUMNS)).select(*GROUP, "trip_id", F.lit(0).alias("held"))
+    rows = silver.select(*GROUP, F.lit(None).cast("bigint").alias("trip_id"), F.lit(1).alias("held")).unionByName(known)
+    return rows.groupBy(*GROUP).agg(F.sum("held").alias("silver_rows"), F.max("trip_id").alias("trip_id")).where("silver_rows > 0")
+
+
 def number_new_trips(spark: SparkSession, deployment: Deployment) -> int:
     """Give each trip in silver that has no number the next free one; returns
     how many were given.
@@ -36,12 +46,10 @@ def number_new_trips(spark: SparkSession, deployment: Deployment) -> int:
     lost executor cannot deal them anew; a run that dies while it adds numbers
     leaves some trips for the next run, which starts above the highest number.
     """
-    table, silver = ids_table(deployment), spark.table(deployment.layers.silver)
+    table = ids_table(deployment)
     create_table(spark, table, COLUMNS, spec.PARTITION_COLUMNS, f"{deployment.layers.warehouse}/silver/trip_ids", types=TYPES)
-    months = distinct_partitions(silver, spec.PARTITION_COLUMNS)
-    known = spark.table(table).where(partition_filter(months, spec.PARTITION_COLUMNS))
-    trips = silver.select(*(c for c in COLUMNS if c != "trip_id")).distinct()
-    new = trips.join(known, all_of(trips[c].eqNullSafe(known[c]) for c in TRIP), "left_anti").withColumn("place", F.monotonically_increasing_id())
+    unnumbered = trips_and_ids(spark, deployment).where("trip_id is null").select(*GROUP)
+    new = unnumbered.withColumn("place", F.monotonically_increasing_id())
     staged = new_run_folder(spark, "new-trips")
     new.write.parquet(staged)
     placed = (
@@ -60,9 +68,7 @@ def number_new_trips(spark: SparkSession, deployment: Deployment) -> int:
 
 def numbered_trips(spark: SparkSession, deployment: Deployment) -> DataFrame:
     """The trips in silver with their numbers and how many rows each has."""
-    trips = spark.table(deployment.layers.silver).groupBy(*TRIP).agg(F.count("*").alias("silver_rows"))
-    ids = spark.table(ids_table(deployment))
-    return trips.join(ids, all_of(trips[c].eqNullSafe(ids[c]) for c in TRIP)).select(*(trips[c] for c in TRIP), "trip_id", "silver_rows")
+    return trips_and_ids(spark, deployment).where("trip_id is not null").select(*TRIP, "trip_id", "silver_rows")
 
 
 def assign_trip_ids(spark: SparkSession, source_root: str) -> DataFrame:
