@@ -242,6 +242,15 @@ def test_token_counts_and_ids_match_the_tokenizer(spark, monkeypatch, tmp_path):
         start += len(ids)
 
 
+def test_encoder_merges_a_word_once_whatever_follows_it():
+    library, encoder = token_ids.Tokenizer.from_file(vocabulary()), token_ids.Encoder(vocabulary())
+    encoder.encode("a thblueish one.")
+    encoder.spaced.merge = None
+    lines = "a thblueish, one" + "\n.one" * 5_000  # no word of it is new
+    assert np.frombuffer(encoder.encode(lines), token_ids.IDS).tolist() == library.encode(lines, add_special_tokens=False).ids
+    assert max(map(len, encoder.spaced)) <= token_ids.LONGEST_KEPT
+
+
 @pytest.mark.parametrize("ids", [[], [5], [0, 2**32 - 1], [7] * 9, [*range(5_000)], [1] * 4_000 + [2**20]])
 def test_blocks_round_trip(ids):
     array = np.array(ids, token_ids.IDS)

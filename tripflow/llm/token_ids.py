@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -19,6 +21,12 @@ BLOCK = 4096
 PERCENTILE = 98
 PAGE_IDS = 1 << 18
 CACHED = 1_000_000
+LONGEST_KEPT = 40
+
+LETTERS = re.compile(r"[^\W\d_]+")
+# A space between other white space, or at the end after some. The pre-tokenizer may keep it with what is
+# before it; all other spaces begin a piece.
+WIDE_SPACE = re.compile(r"[^\S\x1c-\x1f] (?![\S\x1c-\x1f])")
 
 PAGES = "part int, page int, doc_ids array<long>, lengths array<long>, starts array<int>, blocks binary"
 IDS = np.dtype("<u4")
@@ -34,9 +42,10 @@ def pack(ids: np.ndarray) -> bytes:
     low = int(ids.min()) if len(ids) else 0
     rest = (ids - low).astype(np.uint32)
     needed = np.frexp(rest.astype(np.float64))[1]
-    width = int(np.percentile(needed, PERCENTILE, method="higher")) if len(ids) else 0
+    place = -(-(len(ids) - 1) * PERCENTILE // 100)
+    width = int(np.partition(needed, place)[place]) if len(ids) else 0
     over = np.flatnonzero(needed > width)
-    bits = (rest[:, None] >> np.arange(width, dtype=np.uint32) & 1).astype(np.uint8)
+    bits = np.unpackbits(rest.astype(IDS).view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")[:, :width]
     head = np.array([low, width, len(ids), len(over)], IDS)
     high = (rest[over].astype(np.uint64) >> np.uint64(width)).astype(IDS)
     return b"".join([head.tobytes(), np.packbits(bits, bitorder="little").tobytes(), over.astype("<u2").tobytes(), high.tobytes()])
@@ -65,29 +74,67 @@ def unpack_page(starts: list[int], blocks: bytes) -> np.ndarray:
     return np.concatenate([unpack(blocks[a:b]) for a, b in zip(starts, ends, strict=True)]) if len(starts) else np.array([], IDS)
 
 
-class Encoder:
-    """The tokenizer's ids of a text, as little-endian bytes. Parts of a text
-    that came before are not encoded again."""
+class Words(dict):
+    """The ids of each word met, as little-endian bytes, where ``space`` comes
+    before it.
 
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = False
-        self.merge = self.tokenizer.model.tokenize
+    A word that is new is put together from its letters and what follows them, such
+    as a full stop, or from its lines. ``others`` has what follows. Long words are
+    not kept.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, space: str, others: Words | None = None):
+        self.tokenizer, self.space, self.others = tokenizer, space, self if others is None else others
+        self.merge = tokenizer.model.tokenize
         self.letters = {byte: ord(letter) for byte, letter in byte_letters().items()}
-        self.known: dict[str, bytes] = {}
 
-    def encode_part(self, part: str) -> bytes:
-        if part.removeprefix(" ").isalpha():  # one piece for the tokenizer's model, as most parts are
-            return array("I", [token.id for token in self.merge(part.encode().decode("latin-1").translate(self.letters))]).tobytes()
-        return array("I", self.tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
+    def __missing__(self, word: str) -> bytes:
+        ids = self.encode(word)
+        if len(word) <= LONGEST_KEPT:
+            self[word] = ids
+        return ids
+
+    def encode(self, word: str) -> bytes:
+        if word.isalpha():  # one piece for the tokenizer's model, as most words are
+            return array("I", [token.id for token in self.merge((self.space + word).encode().decode("latin-1").translate(self.letters))]).tobytes()
+        start = LETTERS.match(word)
+        if start and start[0].isalpha():
+            return self[start[0]] + self.others[word[start.end() :]]
+        if "\n" in word:
+            first, *rest = PARTS.findall(word)
+            if rest:
+                return self[first] + b"".join(map(self.others.__getitem__, rest))
+            if not self.space and word[0] == "\n" and not word[1:2].isspace() and len(word) > 1:
+                return self["\n"] + self[word[1:]]
+        return array("I", self.tokenizer.encode(self.space + word, add_special_tokens=False).ids).tobytes()
+
+
+class Encoder:
+    """The tokenizer's ids of a text, as little-endian bytes. Words that came
+    before are not encoded again."""
+
+    def __init__(self, path: str):
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.encode_special_tokens = False
+        self.plain = Words(tokenizer, "")
+        self.spaced = Words(tokenizer, " ", self.plain)
 
     def encode(self, text: str) -> bytes:
-        parts = PARTS.findall(text)
-        if len(self.known) > CACHED:
-            self.known.clear()
-        for part in {*parts}.difference(self.known):
-            self.known[part] = self.encode_part(part)
-        return b"".join(map(self.known.__getitem__, parts))
+        if len(self.plain) + len(self.spaced) > CACHED:
+            self.plain.clear()
+            self.spaced.clear()
+        if WIDE_SPACE.search(text):
+            return b"".join(
+                self.spaced[part[1:]] if part[0] == " " and not part[1:2].isspace() else self.plain[part] for part in PARTS.findall(text)
+            )
+        first, *words = text.split(" ")
+        return (self.plain[first] if first else b"") + b"".join(map(self.spaced.__getitem__, words))
+
+
+@cache
+def encoder_of(path: str) -> Encoder:
+    """One encoder for all tasks of a Python worker, which share its words."""
+    return Encoder(path)
 
 
 def write_token_ids(documents: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
@@ -102,7 +149,7 @@ def write_token_ids(documents: DataFrame, path: str, tokenizer: str, end_id: int
     """
 
     def pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part, page = Encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, page = encoder_of(tokenizer), TaskContext.get().partitionId(), 0
         end = np.array([end_id], IDS).tobytes()
         doc_ids, encoded, size = [], [], 0
 
