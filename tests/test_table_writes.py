@@ -14,7 +14,7 @@ from tripflow.plans.deploy import new_deployment, run_load_all
 from tripflow.plans.load import load_gold, load_silver, merge_into_table
 from tripflow.plans.scenarios import land_restated_month
 from tripflow.scope import DEFAULT_SCOPE
-from tripflow.sources.catalog import LayerTables, create_namespaces, empty_partition, partition_files
+from tripflow.sources.catalog import LayerTables, append_rows, create_namespaces, empty_partition, partition_files
 from tripflow.sources.files import HadoopFiles
 
 COLUMNS = "id int, value string, year int, fleet string"
@@ -170,3 +170,25 @@ def test_days_with_the_same_rows_are_not_joined(spark, tmp_path, layers, monkeyp
     assert outcome.counts == {(2023,): {"updated": 1, "kept": 1, "unchanged": 5}}
     held = [tuple(r) for r in spark.table(layers.gold).select(*rules.columns).collect()]
     assert sorted(held, key=str) == sorted([*new, old[3]], key=str)
+
+
+@pytest.mark.parametrize("added_before", [0, 1, 2])
+def test_new_rows_join_a_partition_without_rewriting_it(spark, layers, monkeypatch, added_before):
+    """Also where the run that adds them dies after some of their files are there."""
+    def files():
+        return {r.file_path for r in partition_files(spark, layers.silver, RULES.partition_columns).collect()}
+
+    def die(rows, table, *rest):
+        append_rows(rows.where(F.col("id") < 7 + added_before), table, *rest)
+        raise RuntimeError("stopped for the test")
+
+    before, new = files(), [(7, "g", 2023, "green"), (8, "h", None, "green")]
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped for the test"):
+        patch.setattr(load, "append_rows", die)
+        write(spark, layers, new)
+    assert write(spark, layers, new).written_partitions == []
+    assert content(spark, layers) == sorted([*ROWS, *new], key=str)
+    outcome = write(spark, layers, [(9, "i", 2023, "green")])
+    assert (outcome.written_partitions, outcome.counts) == ([(2023, "green")], {(2023, "green"): {"kept": 2, "inserted": 1}})
+    assert content(spark, layers) == sorted([*ROWS, *new, (9, "i", 2023, "green")], key=str)
+    assert before < files()
