@@ -192,3 +192,25 @@ def test_new_rows_join_a_partition_without_rewriting_it(spark, layers, monkeypat
     assert (outcome.written_partitions, outcome.counts) == ([(2023, "green")], {(2023, "green"): {"kept": 2, "inserted": 1}})
     assert content(spark, layers) == sorted([*ROWS, *new, (9, "i", 2023, "green")], key=str)
     assert before < files()
+
+
+def test_only_days_on_both_sides_are_joined(spark, tmp_path, layers, monkeypatch):
+    """A next month with a stray trip of the last one."""
+    columns = "at timestamp, value string, month int"
+    rules = MergeRules(("at",), ("value",), ("value",), ("at", "value", "month"), ("month",))
+    spark.sql(f"CREATE TABLE {layers.gold} ({columns}) USING parquet PARTITIONED BY (month) LOCATION '{tmp_path}/months'")
+    old = [(dt.datetime(2023, 5, day), "a", 5) for day in (1, 2, 3)]
+    new = [(dt.datetime(2023, 5, 2, 9), "b", 5), (dt.datetime(2023, 6, 1), "b", 6)]
+    calls = []
+
+    def label(target, batch, *rest):
+        calls.append((sorted(r["at"].day for r in target.collect()), sorted(r["at"].month for r in batch.collect())))
+        return label_merge(target, batch, *rest)
+
+    merge_into_table(spark, layers, layers.gold, spark.createDataFrame(old, columns), rules)
+    monkeypatch.setattr(load, "label_merge", label)
+    outcome = merge_into_table(spark, layers, layers.gold, spark.createDataFrame(new, columns), rules)
+    assert sorted(calls) == [([], [6]), ([2], [5])]
+    assert outcome.counts == {(5,): {"kept": 3, "inserted": 1}, (6,): {"inserted": 1}}
+    held = [tuple(r) for r in spark.table(layers.gold).select(*rules.columns).collect()]
+    assert sorted(held) == sorted([*old, *new])
